@@ -1,0 +1,7 @@
+"""Reference SQL statements of the jobs, gathered from beside each operator."""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}

@@ -1,0 +1,52 @@
+"""Idempotent per-batch delta tables for streaming aggregates."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batchId"
+
+
+def batch_writer(path: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``aggregate(batch)`` to the batch's own partition."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            aggregate(batch)
+            .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(path)
+        )
+
+    return write
+
+
+def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All delta rows written so far (empty, with ``schema``, before the first batch)."""
+    try:
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def run_to_end(query) -> None:
+    """Wait for an available-now query to finish and surface its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Prefer the RocksDB state store, whose state lives off-heap and spills to disk."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    current = spark.conf.get(key, default)
+    if current == default:
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
