@@ -27,6 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly one table's file or folder, usable as a file-stream source."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _lossless_cast(c: Column, name: str, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return c
