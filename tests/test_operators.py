@@ -137,7 +137,7 @@ def test_upsert_quarantines_conflicts(spark):
     df = spark.createDataFrame(rows, ORDER_LINES.ddl)
     merged, quarantine = merge.upsert_order_lines(None, df)
     assert [tuple(r) for r in merged.collect()] == [("L1", "O1", "P1", 10, 10, 0)]
-    reasons = sorted((r.orderLineId or "<null>", r.reason) for r in quarantine.collect())
+    reasons = sorted(("<null>" if r.orderLineId is None else r.orderLineId, r.reason) for r in quarantine.collect())
     assert reasons == [("", "missing key"), ("<null>", "missing key"), ("L2", "conflicting versions"), ("L2", "conflicting versions")]
     again, _ = merge.upsert_order_lines(merged, df)
     assert [tuple(r) for r in again.collect()] == [("L1", "O1", "P1", 10, 10, 0)]
