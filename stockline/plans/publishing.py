@@ -269,3 +269,90 @@ def quality_summary(ds: Mapping[str, DataFrame]) -> DataFrame:
     return violation_summary(validate_dataset(ds))
 
 
+
+
+# Acceptance questions -----------------------------------------------------------
+
+ANSWER_SCHEMA = "caseId string, status string, itemKind string, itemId string, orderId string, quantity bigint, note string"
+
+
+def _case_note(spark: SparkSession, case_id: str, status: str, note: str) -> DataFrame:
+    return spark.createDataFrame([(case_id, status, None, None, None, None, note)], ANSWER_SCHEMA)
+
+
+def answer_acceptance_cases(
+    ds: Mapping[str, DataFrame],
+    supplier_id: str,
+    order_id: str,
+    missing_order_id: str,
+    window: Window = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Answer the acceptance questions as rows: one per answering item, or one note per case.
+
+    ``status`` is ``answered``, ``not_found`` (an unknown ID, never replaced by
+    a similar one), ``window_stated`` (a relative period answered with the
+    explicit default window), ``cannot_determine`` (the data has no such
+    facts) or ``outside_data`` (a question for the platform, not the tables).
+    """
+    from stockline.operators import reports
+
+    spark = next(iter(ds.values())).sparkSession
+    bounds = f"window {window.start.isoformat()} to {window.end.isoformat()} (end excluded), UTC"
+    shortages = reports.shortage_report(ds, window).select(
+        F.lit("shortages").alias("caseId"), F.lit("answered").alias("status"), F.lit("orderLine").alias("itemKind"),
+        F.col("orderLineId").alias("itemId"), "orderId", F.col("shortageQty").alias("quantity"),
+        F.concat_ws(" ", F.lit("supplier"), F.col("supplierId"), F.lit("product"), F.col("productId")).alias("note"),
+    )
+    impact = reports.supplier_impact(ds, supplier_id, window).select(
+        F.lit("supplier").alias("caseId"), F.lit("answered").alias("status"), F.lit("order").alias("itemKind"),
+        F.col("orderId").alias("itemId"), "orderId", F.lit(None).cast("bigint").alias("quantity"),
+        F.lit(f"short on products of {supplier_id}; {bounds}").alias("note"),
+    )
+
+    def has_shortage(case_id: str, oid: str) -> DataFrame:
+        flag = reports.order_has_shortage(ds, [oid])
+        return flag.select(
+            F.lit(case_id).alias("caseId"),
+            F.when(F.col("hasShortage").isNull(), "not_found").otherwise("answered").alias("status"),
+            F.lit("order").alias("itemKind"),
+            F.col("orderId").alias("itemId"),
+            F.col("orderId"),
+            F.col("hasShortage").cast("bigint").alias("quantity"),
+            F.when(F.col("hasShortage").isNull(), "order not found; no other ID is substituted")
+            .when(F.col("hasShortage"), "has an under-allocated line")
+            .otherwise("no under-allocated line").alias("note"),
+        )
+
+    lookup = reports.order_lookup(ds, [missing_order_id]).select(
+        F.lit("missing").alias("caseId"),
+        F.when(F.col("found"), "answered").otherwise("not_found").alias("status"),
+        F.lit("order").alias("itemKind"), F.col("orderId").alias("itemId"), "orderId",
+        F.lit(None).cast("bigint").alias("quantity"),
+        F.when(F.col("found"), F.concat(F.lit("status "), F.col("status"))).otherwise("order not found; no other ID is substituted").alias("note"),
+    )
+    at_risk = reports.orders_at_risk(ds, window).select(
+        F.lit("ambiguous").alias("caseId"), F.lit("window_stated").alias("status"), F.lit("order").alias("itemKind"),
+        F.col("orderId").alias("itemId"), "orderId", F.lit(None).cast("bigint").alias("quantity"),
+        F.lit(f"'this week' read as the stated {bounds}; at risk means an open order with an under-allocated line").alias("note"),
+    )
+    cause = _case_note(spark, "unknown-cause", "cannot_determine", "the tables hold no delivery events or causes; an allocation shortage is no evidence of late delivery")
+    access = _case_note(spark, "access", "outside_data", "access is decided by the platform for a real identity, not by these tables")
+    parts = [shortages, impact, has_shortage("allocated", order_id), lookup, at_risk, cause, access]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def acceptance_case_answers(
+    spark: SparkSession,
+    data_dir: str,
+    owner: str = DEFAULT_OWNER,
+    supplier_id: str = "S00000001",
+    order_id: str = "O00000000004",
+    missing_order_id: str = "O999",
+) -> DataFrame:
+    """Publish the tables, then answer the acceptance questions from the published copy."""
+    ns = fresh_namespace(spark)
+    catalog.publish(read_dataset(spark, data_dir), ns, owner, "create", CONFIRMATION)
+    return answer_acceptance_cases(catalog.open_dataset(spark, ns, views=False), supplier_id, order_id, missing_order_id)
