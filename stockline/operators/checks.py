@@ -9,8 +9,9 @@ by the spec (keys and foreign keys) except the allocation rules C5 to C10.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,8 @@ Dataset = Mapping[str, DataFrame]
 VIOLATION_COLUMNS = ["rule", "tableName", "columnName", "rowKey", "detail"]
 VIOLATION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in VIOLATION_COLUMNS])
 
+LINE_QUANTITIES = ["requestedQty", "allocatedQty", "shortageQty"]
+
 RULES = ("C1", "C2", "C3", "C4", "C5", "C6", "C7", "C8", "C9", "C10")
 
 
@@ -69,26 +72,76 @@ def check_duplicate_keys(ds: Dataset, tables=DATASET_TABLES) -> DataFrame:
     return _union(parts)
 
 
-def check_blank_keys(ds: Dataset, tables=DATASET_TABLES) -> DataFrame:
-    """C2: rows whose key is null or empty; a key of spaces is not blank."""
+@dataclass(frozen=True)
+class RowRule:
+    """A rule decided by one row alone: a predicate and a detail, for one column."""
+
+    rule: str
+    column: str
+    violated: Column
+    detail: Column
+
+
+def _row_rules(name: str) -> list[RowRule]:
+    """The row-local rules of one table, in rule order."""
+    spec = TABLES[name]
+    key = F.col(spec.key)
+    rules = [
+        RowRule("C2", spec.key, key.isNull() | (key == ""), F.when(key.isNull(), "null key").otherwise("empty key"))
+    ]
+    rules += [RowRule("C3", c, F.col(c).isNull(), F.lit("null value")) for c in spec.column_names]
+    if name == "inventory":
+        q = F.col("onHandQty")
+        rules.append(RowRule("C5", "onHandQty", q < 0, F.concat(F.lit("onHandQty "), q.cast("string"))))
+    if name == "order_lines":
+        r, a, sh = F.col("requestedQty"), F.col("allocatedQty"), F.col("shortageQty")
+        rules += [RowRule("C7", c, F.col(c) < 0, F.concat(F.lit("negative: "), F.col(c).cast("string"))) for c in LINE_QUANTITIES]
+        rules.append(RowRule("C8", "allocatedQty", a > r, F.format_string("allocated %d > requested %d", a, r)))
+        considered = r.isNotNull() & a.isNotNull() & sh.isNotNull() & (a <= r)
+        rules.append(
+            RowRule("C9", "shortageQty", considered & (sh != r - a), F.format_string("stored %d, expected %d", sh, r - a))
+        )
+    return rules
+
+
+def row_violations(ds: Dataset, rules: set[str], tables=DATASET_TABLES) -> DataFrame:
+    """Violations of the chosen row-local rules, in a single scan per table.
+
+    Each row yields an array of the rules it breaks, which is exploded; a
+    table is read once however many rules apply to it.
+    """
     parts = []
     for name in tables:
-        key = TABLES[name].key
-        bad = ds[name].where(F.col(key).isNull() | (F.col(key) == ""))
-        detail = F.when(F.col(key).isNull(), "null key").otherwise("empty key")
-        parts.append(_violations(bad, "C2", name, key, F.col(key), detail))
+        df = ds[name]
+        chosen = [r for r in _row_rules(name) if r.rule in rules]
+        if not chosen:
+            continue
+        if any(r.rule in ("C5", "C7") for r in chosen):
+            _require_integral(df, name, ["onHandQty"] if name == "inventory" else LINE_QUANTITIES)
+        found = F.array_compact(
+            F.array(*[F.when(r.violated, F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column).alias("columnName"), r.detail.cast("string").alias("detail"))) for r in chosen])
+        )
+        exploded = df.select(F.col(TABLES[name].key).cast("string").alias("rowKey"), F.explode(found).alias("__v"))
+        parts.append(
+            exploded.select(
+                F.col("__v.rule").alias("rule"),
+                F.lit(name).alias("tableName"),
+                F.col("__v.columnName").alias("columnName"),
+                "rowKey",
+                F.col("__v.detail").alias("detail"),
+            )
+        )
     return _union(parts)
 
 
+def check_blank_keys(ds: Dataset, tables=DATASET_TABLES) -> DataFrame:
+    """C2: rows whose key is null or empty; a key of spaces is not blank."""
+    return row_violations(ds, {"C2"}, tables)
+
+
 def check_nulls(ds: Dataset, tables=DATASET_TABLES) -> DataFrame:
     """C3: every null value, one row per row and column, found in one scan per table."""
-    parts = []
-    for name in tables:
-        spec = TABLES[name]
-        nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.column_names]))
-        exploded = ds[name].select(F.col(spec.key).alias("__key"), F.explode(nulls).alias("__column"))
-        parts.append(_violations(exploded, "C3", name, F.col("__column"), F.col("__key"), F.lit("null value")))
-    return _union(parts)
+    return row_violations(ds, {"C3"}, tables)
 
 
 def check_orphans(ds: Dataset, foreign_keys=FOREIGN_KEYS) -> DataFrame:
@@ -104,11 +157,8 @@ def check_orphans(ds: Dataset, foreign_keys=FOREIGN_KEYS) -> DataFrame:
 
 
 def check_stock_quantity(ds: Dataset) -> DataFrame:
-    """C5: stock rows with a negative on-hand quantity."""
-    inv = ds["inventory"]
-    _require_integral(inv, "inventory", ["onHandQty"])
-    bad = inv.where(F.col("onHandQty") < 0)
-    return _violations(bad, "C5", "inventory", "onHandQty", F.col("inventoryId"), F.concat(F.lit("onHandQty "), F.col("onHandQty").cast("string")))
+    """C5: stock rows with a negative on-hand quantity; the column must be integral."""
+    return row_violations(ds, {"C5"}, ["inventory"])
 
 
 def check_single_stock_row(ds: Dataset) -> DataFrame:
@@ -118,26 +168,14 @@ def check_single_stock_row(ds: Dataset) -> DataFrame:
     return _violations(bad, "C6", "inventory", "productId", F.col("productId"), F.concat(F.lit("stock rows: "), F.col("__n").cast("string")))
 
 
-LINE_QUANTITIES = ["requestedQty", "allocatedQty", "shortageQty"]
-
-
 def check_line_quantities(ds: Dataset) -> DataFrame:
-    """C7: negative line quantities, one row per line and column."""
-    lines = ds["order_lines"]
-    _require_integral(lines, "order_lines", LINE_QUANTITIES)
-    negative = F.array_compact(F.array(*[F.when(F.col(c) < 0, F.lit(c)) for c in LINE_QUANTITIES]))
-    exploded = lines.select("orderLineId", *LINE_QUANTITIES, F.explode(negative).alias("__column"))
-    value = F.coalesce(
-        *[F.when(F.col("__column") == c, F.col(c)) for c in LINE_QUANTITIES]
-    )
-    return _violations(exploded, "C7", "order_lines", F.col("__column"), F.col("orderLineId"), F.concat(F.lit("negative: "), value.cast("string")))
+    """C7: negative line quantities, one row per line and column; the columns must be integral."""
+    return row_violations(ds, {"C7"}, ["order_lines"])
 
 
 def check_over_allocation(ds: Dataset) -> DataFrame:
     """C8: lines allocated more than requested."""
-    bad = ds["order_lines"].where(F.col("allocatedQty") > F.col("requestedQty"))
-    detail = F.format_string("allocated %d > requested %d", F.col("allocatedQty"), F.col("requestedQty"))
-    return _violations(bad, "C8", "order_lines", "allocatedQty", F.col("orderLineId"), detail)
+    return row_violations(ds, {"C8"}, ["order_lines"])
 
 
 def check_shortage_identity(ds: Dataset) -> DataFrame:
@@ -145,18 +183,7 @@ def check_shortage_identity(ds: Dataset) -> DataFrame:
 
     Over-allocated lines are left to C8, so that fault is reported once.
     """
-    lines = ds["order_lines"]
-    considered = lines.where(
-        F.col("requestedQty").isNotNull()
-        & F.col("allocatedQty").isNotNull()
-        & F.col("shortageQty").isNotNull()
-        & (F.col("allocatedQty") <= F.col("requestedQty"))
-    )
-    bad = considered.where(F.col("shortageQty") != F.col("requestedQty") - F.col("allocatedQty"))
-    detail = F.format_string(
-        "stored %d, expected %d", F.col("shortageQty"), F.col("requestedQty") - F.col("allocatedQty")
-    )
-    return _violations(bad, "C9", "order_lines", "shortageQty", F.col("orderLineId"), detail)
+    return row_violations(ds, {"C9"}, ["order_lines"])
 
 
 def open_allocation_by_product(ds: Dataset) -> DataFrame:
@@ -201,9 +228,18 @@ CHECKS = {
 }
 
 
+ROW_RULES = {"C2", "C3", "C5", "C7", "C8", "C9"}
+
+
 def validate_dataset(ds: Dataset) -> DataFrame:
-    """All ten rules in one report; nothing is removed."""
-    return _union([check(ds) for check in CHECKS.values()])
+    """All ten rules in one report; nothing is removed.
+
+    The row-local rules share one scan per table; the key, reference and
+    stock rules aggregate or join.
+    """
+    parts = [row_violations(ds, ROW_RULES)]
+    parts += [check(ds) for rule, check in CHECKS.items() if rule not in ROW_RULES]
+    return _union(parts)
 
 
 def violation_summary(report: DataFrame) -> DataFrame:

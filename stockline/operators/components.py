@@ -12,6 +12,7 @@ with a reliable checkpoint every few rounds.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from stockline.functions.columns import is_open, is_short
 from stockline.session import work_root
 
+log = logging.getLogger(__name__)
+
 Dataset = Mapping[str, DataFrame]
 
 
@@ -49,22 +52,29 @@ def connected_orders(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     links = edges.where(F.col("productId").isNotNull())
     labels = nodes.select("orderId", F.col("orderId").alias("label")).checkpoint()
     cached = None
-    i = 0
+    rounds = 0
     while True:
+        rounds += 1
         product_label = links.join(labels, "orderId").groupBy("productId").agg(F.min("label").alias("plabel"))
         proposed = links.join(product_label, "productId").groupBy("orderId").agg(F.min("plabel").alias("plabel"))
-        updated = labels.join(proposed, "orderId", "left").select(
+        stepped = labels.join(proposed, "orderId", "left").select(
             "orderId", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("__old")
         )
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
+        # Pointer jumping: an order also takes the label of the order its label
+        # names, which halves the distance labels still have to travel.
+        jump = labels.select(F.col("orderId").alias("__via"), F.col("label").alias("__jump"))
+        updated = stepped.join(jump, stepped["label"] == jump["__via"], "left").select(
+            "orderId", F.least("label", F.coalesce("__jump", "label")).alias("label"), "__old"
+        )
+        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("label") != F.col("__old")).limit(1).count()
         if cached is not None:
             cached.unpersist()
         cached = updated if updated.is_cached else None
         labels = updated.select("orderId", "label")
+        log.info("component labelling round %d: %s", rounds, "changed" if changed else "stable")
         if changed == 0:
             break
-        i += 1
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("componentSize"))
     return labels.join(sizes, "label").select(
         "orderId", F.col("label").alias("componentId"), F.col("componentSize").cast("bigint")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockline.operators.joins import dimension
 from stockline.spec import INVENTORY, ORDER_LINES
 
 _MIN_LONG = -(2**63)
@@ -43,16 +44,23 @@ def split_order_line_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     with two or more different rows is in conflict and all its rows go to
     quarantine, as do rows with a null or empty key. ``quarantine`` has the
     six columns plus ``reason``.
+
+    One grouped pass finds, per key, the smallest and largest whole row
+    (struct comparison treats nulls as equal); they differ exactly when the
+    key has two versions. Partial aggregation keeps a key repeated many
+    times to one row per task.
     """
     cols = ORDER_LINES.column_names
     keyed = F.col("orderLineId").isNotNull() & (F.col("orderLineId") != "")
-    keyless = updates.where(~keyed | F.col("orderLineId").isNull()).select(*cols, F.lit("missing key").alias("reason"))
-    distinct_rows = updates.where(keyed).select(*cols).distinct()
-    versions = distinct_rows.groupBy("orderLineId").agg(F.count(F.lit(1)).alias("__versions"))
-    tagged = distinct_rows.join(versions, "orderLineId")
-    clean = tagged.where(F.col("__versions") == 1).select(*cols)
-    conflicting_keys = versions.where(F.col("__versions") > 1).select("orderLineId")
-    conflicts = updates.join(conflicting_keys, "orderLineId", "left_semi").select(
+    keyless = updates.where(F.col("orderLineId").isNull() | (F.col("orderLineId") == "")).select(
+        *cols, F.lit("missing key").alias("reason")
+    )
+    row = F.struct(*cols)
+    per_key = updates.where(keyed).groupBy("orderLineId").agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+    single = F.col("__lo") == F.col("__hi")
+    clean = per_key.where(single).select(*[F.col(f"__lo.{c}").alias(c) for c in cols])
+    conflicting_keys = per_key.where(~single).select("orderLineId")
+    conflicts = updates.join(dimension(conflicting_keys), "orderLineId", "left_semi").select(
         *cols, F.lit("conflicting versions").alias("reason")
     )
     return clean, keyless.unionByName(conflicts)
