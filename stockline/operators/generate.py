@@ -84,11 +84,12 @@ def products(spark: SparkSession, count: int, supplier_count: int) -> DataFrame:
 
 def orders(spark: SparkSession, count: int, base_time: datetime = DEFAULT_BASE_TIME) -> DataFrame:
     k = F.col("k")
-    noon = F.lit(base_time + timedelta(hours=12)).cast("timestamp")
+    # Whole days in microseconds, so no session time zone or clock change enters.
+    noon = int((base_time + timedelta(hours=12)).timestamp()) * 1_000_000
     return _numbers(spark, count).select(
         padded_id("O", k, 3).alias("orderId"),
         F.lit("Open").alias("status"),
-        F.timestamp_add("DAY", (k - 1).cast("int"), noon).alias("dueAt"),
+        F.timestamp_micros(F.lit(noon) + (k - 1) * F.lit(86_400_000_000)).alias("dueAt"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockline.functions.columns import MICROS_PER_HOUR, hours_between, iso_instant, iso_instant_strict, iso_instant_valid
+from stockline.functions.columns import hours_between, iso_instant, iso_instant_strict, iso_instant_valid
 
 RECEIPT_COLUMNS = ["receiptId", "orderLineId", "qty", "receivedAt", "loadedAt"]
 
@@ -74,14 +74,3 @@ def usable_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
         .join(keys, "orderLineId", "left_semi")
         .select("receiptId", "orderLineId", "qty", "receivedAt")
     )
-
-
-__all__ = [
-    "MICROS_PER_HOUR",
-    "RECEIPT_COLUMNS",
-    "dedupe_receipts",
-    "late_receipts",
-    "parse_received",
-    "parse_received_strict",
-    "usable_receipts",
-]

@@ -23,7 +23,7 @@ from stockline.session import fresh_namespace, fresh_path
 from stockline.sources import catalog
 from stockline.sources.ingest import ingest_raw, typed_receipts
 from stockline.sources.tables import read_dataset, read_table
-from stockline.spec import DATASET_TABLES, LABELS, RELATIONSHIPS, TABLES, TableSpec
+from stockline.spec import DATASET_TABLES, LABELS, RELATIONSHIPS, TableSpec
 
 DEFAULT_OWNER = "stockline"
 CONFIRMATION = "publish"

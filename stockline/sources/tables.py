@@ -35,9 +35,11 @@ def stream_path(data_dir: str, name: str) -> str:
 def _lossless_cast(c: Column, name: str, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return c
-    # Timestamps without a zone are taken as UTC wall-clock values.
+    # Timestamps without a zone are taken as UTC wall-clock values, whatever
+    # the session time zone: the wall clock is written out and read back with 'Z'.
     if isinstance(target, T.TimestampType) and isinstance(source, T.TimestampNTZType):
-        return F.to_utc_timestamp(c, "UTC").cast(target)
+        wall = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return F.to_timestamp(F.concat(wall, F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
     cast = c.try_cast(target)
     if isinstance(target, (T.LongType, T.IntegerType)) and isinstance(
         source, (T.FloatType, T.DoubleType, T.DecimalType)

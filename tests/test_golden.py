@@ -153,3 +153,20 @@ def test_graph_counts_and_match(spark):
 def test_group_by_supplier(spark):
     by_supplier = {r.supplierId: (r.shortLines, r.orders, r.shortageQty) for r in analytics.shortage_by_supplier(demo(spark)).collect()}
     assert by_supplier == {"S01": (1, 1, 4), "S02": (1, 1, 3), "S03": (1, 1, 2)}
+
+
+def test_acceptance_answers(spark):
+    from stockline.plans.publishing import answer_acceptance_cases
+
+    answers = answer_acceptance_cases(demo(spark), "S01", "O004", "O999").collect()
+    by_case = {}
+    for r in answers:
+        by_case.setdefault(r.caseId, []).append(r)
+    assert sorted((r.itemId, r.quantity) for r in by_case["shortages"]) == [("OL001", 4), ("OL003", 2), ("OL005", 3)]
+    assert [r.itemId for r in by_case["supplier"]] == ["O001"]
+    assert [(r.status, r.quantity) for r in by_case["allocated"]] == [("answered", 0)]
+    assert [(r.status, r.itemId) for r in by_case["missing"]] == [("not_found", "O999")]
+    assert sorted(r.itemId for r in by_case["ambiguous"]) == ["O001", "O002", "O003"]
+    assert all(r.status == "window_stated" for r in by_case["ambiguous"])
+    assert [r.status for r in by_case["unknown-cause"]] == ["cannot_determine"]
+    assert [r.status for r in by_case["access"]] == ["outside_data"]

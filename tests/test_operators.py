@@ -185,3 +185,57 @@ def test_receipt_stream_restarts_without_double_counting(spark):
     assert got == {"L1": (4, 2), "L2": (6, 2)}
     rerun = receipt_streams.replenish_lines_stream(spark, f"{feed}/*", lines, checkpoint, output)
     assert {r.orderLineId: (r.receivedQty, r.receipts) for r in rerun.collect()} == got
+
+
+def test_daily_receipts_stream_counts_late_rows_once(spark):
+    base = fresh_path(spark, "daily")
+    feed = f"{base}/in"
+    t = datetime(2026, 9, 20, tzinfo=UTC)
+    # Made-up receipts: a repeat, a row arriving days late, a broken time and a null quantity.
+    first = [(1, "L1", 3, "2026-09-14T23:30:00-02:00", t), (2, "L2", -1, "2026-09-14T00:00:00Z", t)]
+    second = [(1, "L1", 3, "2026-09-14T23:30:00-02:00", t + timedelta(days=2)), (3, "L1", 5, "2026-09-10T08:00:00Z", t + timedelta(days=9)),
+              (4, "L1", 5, "not a time", t), (5, "L1", None, "2026-09-10T08:00:00Z", t)]
+    _write_feed(spark, feed, [first])
+    args = (f"{base}/checkpoint", f"{base}/deltas")
+    receipt_streams.daily_receipts_stream(spark, f"{feed}/*", *args)
+    spark.createDataFrame(second, RECEIPTS.ddl).coalesce(1).write.parquet(f"{feed}/part=001")
+    got = {r.day.isoformat(): (r.receipts, r.units) for r in receipt_streams.daily_receipts_stream(spark, f"{feed}/*", *args).collect()}
+    assert got == {"2026-09-15": (1, 3), "2026-09-14": (1, -1), "2026-09-10": (1, 5)}
+
+
+def test_open_shortage_stream_equals_batch(spark, small_dir):
+    from stockline.sources.tables import read_table, stream_path
+    from stockline.streaming.shortage import open_shortage_stream
+
+    base = fresh_path(spark, "shortage")
+    orders = read_table(spark, small_dir, "sales_orders")
+    got = open_shortage_stream(spark, stream_path(small_dir, "order_lines"), orders, f"{base}/checkpoint", f"{base}/deltas")
+    lines = read_table(spark, small_dir, "order_lines")
+    open_ids = orders.where(F.col("status") == "Open").select("orderId").distinct()
+    want = (
+        lines.where((F.col("requestedQty") > F.col("allocatedQty")) & F.col("productId").isNotNull())
+        .join(open_ids, "orderId", "left_semi")
+        .groupBy("productId")
+        .agg(F.count(F.lit(1)).alias("shortLines"), F.sum(F.col("requestedQty") - F.col("allocatedQty")).alias("shortageQty"))
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from stockline.plans import allocation as allocation_jobs
+    from stockline.plans import reports as report_jobs
+
+    def run():
+        return (
+            sorted(tuple(r) for r in report_jobs.daily_shortage_by_due_date(spark, small_dir).collect()),
+            sorted(str(tuple(r)) for r in report_jobs.weekly_orders_at_risk(spark, small_dir).selectExpr("unix_micros(windowStart)", "orders").collect()),
+            sorted(r[0] for r in allocation_jobs.gen_orders(spark, small_dir).selectExpr("unix_micros(dueAt)").collect()),
+        )
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
