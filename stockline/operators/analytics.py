@@ -263,8 +263,8 @@ def stock_asof_due(ds: Dataset) -> DataFrame:
     cand = keys.join(stock, "productId").where(F.col("snapshotAt") <= F.col("dueAt"))
     per_snapshot = cand.groupBy("productId", "dueAt", "snapshotAt").agg(F.sum("onHandQty").alias("__qty"))
     latest = per_snapshot.groupBy("productId", "dueAt").agg(
-        F.max(F.struct("snapshotAt", "__qty")).alias("__latest")
-    ).select("productId", "dueAt", F.col("__latest.snapshotAt").alias("snapshotAt"), F.col("__latest.__qty").cast("bigint").alias("onHandAtDue"))
+        F.max("snapshotAt").alias("snapshotAt"), F.max_by("__qty", "snapshotAt").cast("bigint").alias("onHandAtDue")
+    )
     return rows.join(latest, ["productId", "dueAt"], "left").select(
         "orderLineId", "orderId", "productId", "dueAt", "snapshotAt", "onHandAtDue"
     )
