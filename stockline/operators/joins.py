@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Rows below which a dimension side is broadcast. Tunable per session with
 # the ``stockline.broadcastMaxRows`` setting; beyond it the join is left to a
 # sort-merge plan, where adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_limit(df: DataFrame) -> int:
