@@ -117,3 +117,15 @@ def test_graph_store_and_refresh(spark):
     changed = dict(demo(spark), order_lines=demo(spark)["order_lines"].where(F.col("orderLineId") != "OL016"))
     second = {(r.kind, r.name): r["count"] for r in publishing.refresh_graph(changed, ns, "me", "yes").collect()}
     assert second[("edge", "refers_to")] == 15 and second[("vertex", "OrderLines")] == 15
+
+
+def test_no_write_before_every_guard_passes(spark):
+    ds = demo(spark)
+    ns = fresh_namespace(spark)
+    catalog.publish(ds, ns, "me", "create", "yes")
+    # The last table in publishing order belongs to someone else.
+    spark.sql(f"ALTER TABLE {ns}.order_lines SET TBLPROPERTIES ('{catalog.OWNER_PROPERTY}' = 'other')")
+    smaller = dict(ds, suppliers=ds["suppliers"].where(F.col("supplierId") != "S03"))
+    with pytest.raises(catalog.PublishRefused):
+        catalog.publish(smaller, ns, "me", "replace", "yes")
+    assert spark.table(f"{ns}.suppliers").count() == 3
