@@ -32,13 +32,22 @@ validate_dataset = _rule(checks.validate_dataset)
 id_near_duplicates = _rule(checks.id_near_duplicates)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Write the full violation report, then summarise it per rule and table.
-
-    The summary is what a publishing step consults: any row means the gate is
-    closed (see :func:`stockline.plans.publishing.gate_open`).
+def quality_gate(
+    spark: SparkSession, data_dir: str, report_path: str | None = None, owner: str = "stockline", confirmation: str = "publish"
+) -> DataFrame:
+    """Validate the typed tables, write the full violation report, and publish only a clean dataset.
+
+    Returns the report summarised per rule and table (``passed`` false on
+    every row). An empty summary opens the gate and the tables are published
+    to a new namespace; any violation keeps them unpublished.
     """
+    from stockline.session import fresh_namespace
+    from stockline.sources import catalog
+
     ds = read_dataset(spark, data_dir)
     path = report_path or fresh_path(spark, "violations")
     checks.validate_dataset(ds).write.mode("errorifexists").parquet(path)
-    return checks.violation_summary(spark.read.parquet(path))
+    summary = checks.violation_summary(spark.read.parquet(path))
+    if summary.isEmpty():
+        catalog.publish(ds, fresh_namespace(spark), owner, "create", confirmation)
+    return summary

@@ -129,3 +129,33 @@ def test_no_write_before_every_guard_passes(spark):
     with pytest.raises(catalog.PublishRefused):
         catalog.publish(smaller, ns, "me", "replace", "yes")
     assert spark.table(f"{ns}.suppliers").count() == 3
+
+
+@pytest.fixture(scope="module")
+def demo_dir(spark):
+    """The demo dataset written as a folder of raw tables, plus an empty receipts feed."""
+    folder = fresh_path(spark, "demo_tables")
+    for name, df in demo(spark).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    empty = spark.createDataFrame([], TABLES["receipts"].ddl)
+    empty.write.parquet(f"{folder}/receipts.parquet")
+    return folder
+
+
+def test_quality_gate_publishes_only_clean_data(spark, demo_dir):
+    from stockline.plans import quality
+
+    before = {d.name for d in spark.catalog.listDatabases()}
+    assert quality.quality_gate(spark, demo_dir).isEmpty()
+    created = {d.name for d in spark.catalog.listDatabases()} - before
+    assert len(created) == 1
+
+
+def test_jobs_on_the_demo_folder(spark, demo_dir):
+    from stockline.plans import reports
+
+    assert [r.orderLineId for r in reports.shortage_report(spark, demo_dir).collect()] == ["OL001", "OL003", "OL005"]
+    run = publishing.shortage_acceptance_run(spark, demo_dir)
+    assert [r.matched for r in run.collect()] == [True, True, True]
+    counts = {r.tableName: r.rowCount for r in publishing.seed_and_publish(spark, demo_dir).collect()}
+    assert counts == {"suppliers": 3, "products": 12, "inventory": 12, "sales_orders": 8, "order_lines": 16}
