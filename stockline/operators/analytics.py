@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions.columns import floored_shortage, is_open, is_short, utc_date
 from stockline.functions.window import DEFAULT_WINDOW, Window, utc
-from stockline.operators.reports import shortage_paths
+from stockline.operators.reports import order_line_rows, shortage_paths
 from stockline.operators.joins import dimension
 
 Dataset = Mapping[str, DataFrame]
@@ -268,3 +268,66 @@ def stock_asof_due(ds: Dataset) -> DataFrame:
     return rows.join(latest, ["productId", "dueAt"], "left").select(
         "orderLineId", "orderId", "productId", "dueAt", "snapshotAt", "onHandAtDue"
     )
+
+
+def receipt_lag_by_supplier(ds: Dataset, receipts: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """How long each supplier's receipts take to reach the feed.
+
+    Receipts count once per ID and need a parsable receive time and a known
+    line; a line's product and the product's existing supplier attribute the
+    receipt (a key bound to two products or suppliers counts for each).
+    Columns: supplierId, receipts, meanDelayHours, maxDelayHours, lateReceipts
+    (delay above ``late_hours``).
+    """
+    from stockline.functions.columns import hours_between
+    from stockline.operators.receipts import usable_receipts
+
+    counted = usable_receipts(receipts.withColumn("qty", F.lit(1).cast("bigint")), ds["order_lines"])
+    loaded = receipts.select("receiptId", "loadedAt").groupBy("receiptId").agg(F.min("loadedAt").alias("loadedAt"))
+    line_products = ds["order_lines"].select("orderLineId", "productId").where(F.col("productId").isNotNull()).distinct()
+    suppliers = ds["suppliers"].select("supplierId").where(F.col("supplierId").isNotNull()).distinct()
+    product_suppliers = (
+        ds["products"].select("productId", "supplierId").where(F.col("productId").isNotNull()).distinct().join(suppliers, "supplierId")
+    )
+    rows = (
+        counted.join(loaded, "receiptId")
+        .join(line_products, "orderLineId")
+        .join(product_suppliers, "productId")
+        .select("supplierId", "receiptId", hours_between("loadedAt", "receivedAt").alias("__delay"))
+        .distinct()
+    )
+    return rows.groupBy("supplierId").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.avg("__delay").alias("meanDelayHours"),
+        F.max("__delay").alias("maxDelayHours"),
+        F.count_if(F.col("__delay") > F.lit(late_hours)).alias("lateReceipts"),
+    )
+
+
+def restock_too_late(ds: Dataset, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Report rows whose supplier cannot deliver before the order falls due.
+
+    Stock ordered at the window start arrives ``leadTimeDays`` later; a line
+    is too late when that instant is after its due instant. Lead times that
+    are null or negative are unknown, and such rows carry a null verdict.
+    Repeated supplier rows multiply, as in the report.
+    """
+    products = ds["products"].where(F.col("productId").isNotNull() & F.col("supplierId").isNotNull()).select("productId", "supplierId")
+    leads = ds["suppliers"].where(F.col("supplierId").isNotNull()).select("supplierId", "leadTimeDays")
+    base = order_line_rows(ds, window).join(dimension(products.join(leads, "supplierId")), "productId").withColumn(
+        "shortageQty", F.col("requestedQty") - F.col("allocatedQty")
+    )
+    start = int(window.start.timestamp()) * 1_000_000
+    known = F.col("leadTimeDays").isNotNull() & (F.col("leadTimeDays") >= 0)
+    arrival = F.timestamp_micros(F.lit(start) + F.col("leadTimeDays") * F.lit(86_400_000_000))
+    return base.select(
+        "orderId",
+        "orderLineId",
+        "productId",
+        "supplierId",
+        "shortageQty",
+        "dueAt",
+        "leadTimeDays",
+        F.when(known, arrival).alias("earliestRestockAt"),
+        F.when(known, arrival > F.col("dueAt")).alias("restockTooLate"),
+    )

@@ -119,3 +119,14 @@ def shortage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(read_dataset(spark, data_dir, ["sales_orders", "order_lines"]))
 
 
+
+
+def receipt_lag_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed delay of each supplier's receipts."""
+    ds = read_dataset(spark, data_dir, ["order_lines", "products", "suppliers"])
+    return analytics.receipt_lag_by_supplier(ds, read_table(spark, data_dir, "receipts"))
+
+
+def restock_too_late(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Short lines in the window that their supplier's lead time cannot restock before due."""
+    return analytics.restock_too_late(read_dataset(spark, data_dir), window)
