@@ -18,30 +18,37 @@ def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_utc_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receipt's text receive time, the UTC instant it denotes and whether it is valid."""
     return receipts.parse_received(read_table(spark, data_dir, "receipts"))
 
 
 def dedupe_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts feed collapsed to one row per receipt ID."""
     return receipts.dedupe_receipts(read_table(spark, data_dir, "receipts"))
 
 
 def late_receipts(spark: SparkSession, data_dir: str, threshold: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Receipts that reached the feed more than ``threshold`` after they were received."""
     return receipts.late_receipts(read_table(spark, data_dir, "receipts"), threshold)
 
 
 def line_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the shortage recomputed as requested minus allocated, floored at zero."""
     return allocation.line_shortage(read_table(spark, data_dir, "order_lines"))
 
 
 def allocated_by_product(spark: SparkSession, data_dir: str, open_only: bool = False) -> DataFrame:
+    """Allocated units per product, over all lines or (``open_only``) lines of open orders."""
     return allocation.allocated_by_product(read_dataset(spark, data_dir, ["order_lines", "sales_orders"]), open_only)
 
 
 def allocated_by_product_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated units per product over lines of open orders only."""
     return allocated_by_product(spark, data_dir, open_only=True)
 
 
 def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stock row per product holding its total allocation, numbered by product rank."""
     return allocation.inventory_snapshot(read_dataset(spark, data_dir, ["products", "order_lines"]))
 
 
@@ -53,6 +60,7 @@ def replenish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replenish_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows after the receipts feed is applied: each product's first row gains its received units."""
     ds = read_dataset(spark, data_dir, ["order_lines", "inventory"])
     _lines, inventory = allocation.replenish(ds, read_table(spark, data_dir, "receipts"))
     return inventory
@@ -63,11 +71,13 @@ def _sizes(spark: SparkSession, data_dir: str) -> generate.Sizes:
 
 
 def gen_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in suppliers, as many as the suppliers table has distinct keys."""
     n = generate.distinct_keys(read_table(spark, data_dir, "suppliers"), "supplierId")
     return generate.suppliers(spark, n)
 
 
 def gen_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in products sized like the products table, assigned round-robin to stand-in suppliers."""
     ds = read_dataset(spark, data_dir, ["products", "suppliers"])
     n = generate.distinct_keys(ds["products"], "productId")
     m = generate.distinct_keys(ds["suppliers"], "supplierId")
@@ -75,11 +85,13 @@ def gen_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in open orders, as many as sales_orders has distinct keys, due at noon on consecutive days."""
     n = generate.distinct_keys(read_table(spark, data_dir, "sales_orders"), "orderId")
     return generate.orders(spark, n)
 
 
 def gen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two stand-in lines per stand-in order, products round-robin, ten units each less the deficit."""
     ds = read_dataset(spark, data_dir, ["sales_orders", "products"])
     n = generate.distinct_keys(ds["sales_orders"], "orderId")
     p = generate.distinct_keys(ds["products"], "productId")
@@ -94,4 +106,5 @@ def gen_dataset(spark: SparkSession, data_dir: str, scenario: str = "initial") -
 
 
 def gen_dataset_replenished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replenished stand-in scenario, validated and summarised per table."""
     return gen_dataset(spark, data_dir, "replenished")

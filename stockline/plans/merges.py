@@ -26,10 +26,12 @@ def merge_into(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
 
 
 def merge_inventory(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
+    """Merge stock rows into the current-stock table at ``target`` and return it."""
     return merge_into(spark, target, merge_inventory_snapshots(_current(spark, target), updates))
 
 
 def upsert_lines(spark: SparkSession, target: str, quarantine: str, updates: DataFrame) -> DataFrame:
+    """Merge order lines into the table at ``target``, appending rejected rows to ``quarantine``."""
     merged, rejected = upsert_order_lines(_current(spark, target), updates)
     rejected.write.mode("append").parquet(quarantine)
     return merge_into(spark, target, merged)

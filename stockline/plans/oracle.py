@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def oracle_statements() -> dict[str, str]:
+    """Statement text by job name."""
     folder = resources.files("stockline.operators") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda e: e.name):

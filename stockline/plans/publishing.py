@@ -47,6 +47,7 @@ def publish_replace(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWN
 
 
 def publish_dataset(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, mode: str = "create") -> DataFrame:
+    """Publish the five typed tables to a new namespace and return the read-back row counts."""
     ns = fresh_namespace(spark)
     return catalog.publish(read_dataset(spark, data_dir), ns, owner, mode, CONFIRMATION)
 
@@ -90,6 +91,7 @@ def seed(spark: SparkSession, scenario: str, sizes: generate.Sizes, namespace: s
 
 
 def seed_and_publish(spark: SparkSession, data_dir: str, scenario: str = "initial", owner: str = DEFAULT_OWNER) -> DataFrame:
+    """Generate a scenario sized like the tables, validate it and publish it in create mode."""
     ns = fresh_namespace(spark)
     return seed(spark, scenario, _sizes(spark, data_dir), ns, owner, "create", CONFIRMATION)
 
@@ -216,6 +218,7 @@ def graph_table_specs() -> dict[str, TableSpec]:
 
 
 def graph_tables(ds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The vertex table of every label and the edge table of every type, by stored name."""
     g = PropertyGraph(ds)
     tables = {f"vertex_{label.lower()}": g.vertices(label) for label in LABELS}
     tables.update({f"edge_{name}": g.edges(name) for name in RELATIONSHIPS})
@@ -243,6 +246,7 @@ def store_graph(ds: Mapping[str, DataFrame], namespace: str, owner: str, confirm
 
 
 def graph_materialize(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
+    """Bind the tables as a graph and store its vertex and edge tables in a new namespace."""
     ns = fresh_namespace(spark)
     return store_graph(read_dataset(spark, data_dir), ns, owner, CONFIRMATION, "create")
 
@@ -266,6 +270,7 @@ def ingest_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(ds: Mapping[str, DataFrame]) -> DataFrame:
+    """Violations per rule and table of a dataset."""
     return violation_summary(validate_dataset(ds))
 
 
