@@ -11,16 +11,18 @@ from stockline.sources.tables import read_dataset, read_table
 # The supplier the one-supplier questions ask about by default: the supplier
 # of the most ordered product in the shipped tables.
 DEFAULT_SUPPLIER = "S00000001"
+# The tables the shortage report joins.
+REPORT_TABLES = ["sales_orders", "order_lines", "products", "suppliers"]
 
 
 def shortage_report(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Open orders due in the window with under-allocated lines, with product, supplier and shortage."""
-    return reports.shortage_report(read_dataset(spark, data_dir), window)
+    return reports.shortage_report(read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def shortage_report_sql(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """The shortage report as a parameterised SQL statement over registered views."""
-    return reports.shortage_report_sql(spark, read_dataset(spark, data_dir), window)
+    return reports.shortage_report_sql(spark, read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def open_orders_in_window(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
@@ -37,7 +39,7 @@ def supplier_impact(
     spark: SparkSession, data_dir: str, supplier_id: str = DEFAULT_SUPPLIER, window: Window = DEFAULT_WINDOW
 ) -> DataFrame:
     """Distinct open, in-window orders short on products of one supplier."""
-    return reports.supplier_impact(read_dataset(spark, data_dir), supplier_id, window)
+    return reports.supplier_impact(read_dataset(spark, data_dir, REPORT_TABLES), supplier_id, window)
 
 
 def orders_at_risk(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
@@ -73,37 +75,37 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortage_by_supplier(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Short lines, affected orders and total shortage per supplier in the window."""
-    return analytics.shortage_by_supplier(read_dataset(spark, data_dir), window)
+    return analytics.shortage_by_supplier(read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def product_shortage_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, open demand, allocation, shortage and stock, flagging over-committed products."""
-    return analytics.product_shortage_vs_stock(read_dataset(spark, data_dir))
+    return analytics.product_shortage_vs_stock(read_dataset(spark, data_dir, ["order_lines", "sales_orders", "inventory"]))
 
 
 def shortage_rollup(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Shortage by supplier and product, with supplier subtotals and a grand total."""
-    return analytics.shortage_rollup(read_dataset(spark, data_dir), window)
+    return analytics.shortage_rollup(read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def daily_shortage_by_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortage per UTC due day over all open orders, with a running total."""
-    return analytics.daily_shortage_by_due_date(read_dataset(spark, data_dir))
+    return analytics.daily_shortage_by_due_date(read_dataset(spark, data_dir, REPORT_TABLES))
 
 
 def top_short_products(spark: SparkSession, data_dir: str, k: int = 10, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """The ``k`` products with the largest shortage in the window."""
-    return analytics.top_short_products(read_dataset(spark, data_dir), k, window)
+    return analytics.top_short_products(read_dataset(spark, data_dir, REPORT_TABLES), k, window)
 
 
 def top_suppliers_by_shortage(spark: SparkSession, data_dir: str, k: int = 10, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """The ``k`` suppliers with the most distinct short orders in the window."""
-    return analytics.top_suppliers_by_shortage(read_dataset(spark, data_dir), k, window)
+    return analytics.top_suppliers_by_shortage(read_dataset(spark, data_dir, REPORT_TABLES), k, window)
 
 
 def fill_rate_by_supplier(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Share of requested units allocated per supplier over open, in-window lines."""
-    return analytics.fill_rate_by_supplier(read_dataset(spark, data_dir), window)
+    return analytics.fill_rate_by_supplier(read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def order_allocation_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def weekly_orders_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_short_orders(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Estimated distinct short orders per supplier, exact for small counts."""
-    return analytics.approx_distinct_short_orders(read_dataset(spark, data_dir), window)
+    return analytics.approx_distinct_short_orders(read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
 def approx_shortage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,4 +150,4 @@ def receipt_lag_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restock_too_late(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Short lines in the window that their supplier's lead time cannot restock before due."""
-    return analytics.restock_too_late(read_dataset(spark, data_dir), window)
+    return analytics.restock_too_late(read_dataset(spark, data_dir, REPORT_TABLES), window)
