@@ -52,5 +52,5 @@ class Window:
         return (ts >= self.start_lit()) & (ts < self.end_lit())
 
 
-# The reference week of the demo dataset.
+# The due week the demo dataset is built around.
 DEFAULT_WINDOW = Window.of("2026-09-14T00:00:00Z", "2026-09-21T00:00:00Z")

@@ -118,7 +118,9 @@ def supplier_impact(ds: Dataset, supplier_id: str, window: Window = DEFAULT_WIND
 def orders_at_risk(ds: Dataset, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Open orders due in the window with a short line; the window travels with each row."""
     orders = open_orders(ds["sales_orders"], window)
-    short = ds["order_lines"].where(is_short()).select("orderId")
+    # Deduplicated first: partial aggregation collapses an order with very
+    # many short lines before the shuffle.
+    short = ds["order_lines"].where(is_short()).select("orderId").distinct()
     return (
         orders.join(short, "orderId", "left_semi")
         .select("orderId", "dueAt")

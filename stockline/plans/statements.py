@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_statements() -> dict[str, str]:
+def reference_statements() -> dict[str, str]:
     """Statement text by job name."""
     folder = resources.files("stockline.operators") / "sql"
     out = {}

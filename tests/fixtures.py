@@ -13,7 +13,7 @@ UTC = timezone.utc
 
 
 def demo(spark, scenario="initial") -> dict[str, DataFrame]:
-    """The reference demo: 3 suppliers, 12 products, 8 orders, 16 lines."""
+    """The demo dataset: 3 suppliers, 12 products, 8 orders, 16 lines."""
     return {k: v.cache() for k, v in generate(spark, scenario, Sizes()).items()}
 
 
