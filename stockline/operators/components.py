@@ -7,7 +7,7 @@ orders, each order the smallest label of its products, until no label
 changes. Every round is two grouped minimums with map-side partial
 aggregation, so a product shared by a third of all orders is reduced per task
 before the shuffle, and no pairs of orders are ever formed. Lineage is cut
-with a reliable checkpoint every few rounds.
+with a table written to the work folder every few rounds.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockline.functions.columns import is_open, is_short
-from stockline.session import work_root
+from stockline.session import stage, work_root
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def connected_orders(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     work_root(spark)
     nodes = edges.select("orderId").distinct()
     links = edges.where(F.col("productId").isNotNull())
-    labels = nodes.select("orderId", F.col("orderId").alias("label")).checkpoint()
+    labels = stage(nodes.select("orderId", F.col("orderId").alias("label")), "component_labels")
     cached = None
     rounds = 0
     while True:
@@ -66,7 +66,7 @@ def connected_orders(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         updated = stepped.join(jump, stepped["label"] == jump["__via"], "left").select(
             "orderId", F.least("label", F.coalesce("__jump", "label")).alias("label"), "__old"
         )
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
+        updated = stage(updated, "component_labels") if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("label") != F.col("__old")).limit(1).count()
         if cached is not None:
             cached.unpersist()

@@ -20,7 +20,7 @@ def _current(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_into(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
     """Replace the table at ``path`` with ``merged``, staged first because it may read ``path``."""
     work_root(spark)
-    staged = merged.checkpoint()
+    staged = stage(merged, "merge")
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

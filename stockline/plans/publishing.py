@@ -19,7 +19,7 @@ from stockline.operators.graph import PropertyGraph
 from stockline.operators.receipts import usable_receipts
 from stockline.operators.reconcile import multiset_diff, ordered_diff
 from stockline.operators.reports import REPORT_COLUMNS, shortage_report
-from stockline.session import fresh_namespace, fresh_path
+from stockline.session import fresh_namespace, fresh_path, stage
 from stockline.sources import catalog
 from stockline.sources.ingest import ingest_raw, typed_receipts
 from stockline.sources.tables import read_dataset, read_table
@@ -114,7 +114,7 @@ def replenish_published(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply receipts to the published lines and stock, validate, and republish in replace mode.
 
-    The replenished tables are staged with a reliable checkpoint before they
+    The replenished tables are staged as tables in the work folder before they
     overwrite their own source. The violation report of the result is
     returned with the changed lines; with ``gate`` a non-empty report refuses
     the publish instead.
@@ -122,14 +122,14 @@ def replenish_published(
     catalog.check_request("replace", DATASET_TABLES, namespace, confirmation, owner)
     ds = catalog.open_dataset(spark, namespace, views=False)
     lines, inventory = allocation.replenish(ds, receipts)
-    keys = usable_receipts(receipts, ds["order_lines"]).select("orderLineId").distinct().checkpoint()
+    keys = stage(usable_receipts(receipts, ds["order_lines"]).select("orderLineId").distinct(), "received_lines")
     staged = dict(ds)
-    staged["order_lines"] = lines.checkpoint()
-    staged["inventory"] = inventory.checkpoint()
-    report = validate_dataset(staged).checkpoint()
+    staged["order_lines"] = stage(lines, "order_lines")
+    staged["inventory"] = stage(inventory, "inventory")
+    report = stage(validate_dataset(staged), "violations")
     if gate and not report.isEmpty():
         raise ValidationError("replenished dataset violates data rules; not published")
-    unchanged = {n: staged[n].checkpoint() for n in ("suppliers", "products", "sales_orders")}
+    unchanged = {n: stage(staged[n], n) for n in ("suppliers", "products", "sales_orders")}
     staged.update(unchanged)
     catalog.publish(staged, namespace, owner, "replace", confirmation)
     changed = (
@@ -168,7 +168,7 @@ def shortage_acceptance_run(
     published = catalog.open_dataset(spark, ns, views=False)
     actual = shortage_report(published, window)
     expected = generate.expected_report(spark, scenario, sizes, window)
-    diff = ordered_diff(actual, expected, ["orderId", "orderLineId"]).checkpoint()
+    diff = stage(ordered_diff(actual, expected, ["orderId", "orderLineId"]), "acceptance")
     if not diff.where(~F.col("equal")).isEmpty():
         raise AssertionError("shortage report differs from the expected rows")
     return diff.select(

@@ -48,3 +48,15 @@ def ensure_utc(spark: SparkSession) -> None:
     """Dates and timestamp literals in this package are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def stage(df, prefix: str = "staged"):
+    """Cut lineage by writing ``df`` once as Parquet under the work root and reading it back.
+
+    Unlike an eager checkpoint of an uncached frame, the rows are computed
+    once; the copy lives in the shared folder, so it survives lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

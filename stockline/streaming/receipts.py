@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.functions.columns import iso_instant, utc_date
-from stockline.session import work_root
+from stockline.session import stage, work_root
 from stockline.spec import RECEIPTS
 from stockline.streaming.deltas import batch_writer, read_deltas, run_to_end, use_rocksdb_state
 
@@ -46,7 +46,7 @@ def start_line_replenishment(
     use_rocksdb_state(spark)
     # The lookup is joined to every micro-batch; materialise it once.
     work_root(spark)
-    keys = lines.select("orderLineId").where(F.col("orderLineId").isNotNull()).distinct().checkpoint()
+    keys = stage(lines.select("orderLineId").where(F.col("orderLineId").isNotNull()).distinct(), "line_keys")
     counted = (
         receipt_stream(spark, source, max_files_per_trigger)
         .where(F.col("qty") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.functions.columns import is_open, is_short
-from stockline.session import work_root
+from stockline.session import stage, work_root
 from stockline.spec import ORDER_LINES
 from stockline.streaming.deltas import batch_writer, read_deltas, run_to_end
 
@@ -26,7 +26,7 @@ def start_open_shortage(
     """Start the available-now query; ``orders`` is the static lookup of statuses."""
     # The lookup is joined to every micro-batch; materialise it once.
     work_root(spark)
-    open_ids = orders.where(is_open("status")).select("orderId").distinct().checkpoint()
+    open_ids = stage(orders.where(is_open("status")).select("orderId").distinct(), "open_orders")
     reader = spark.readStream.schema(ORDER_LINES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
