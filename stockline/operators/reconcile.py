@@ -82,3 +82,26 @@ def scenario_diff(before: DataFrame, after: DataFrame, key: str = "orderLineId",
     j = b.join(a, b["__kb"].eqNullSafe(a["__ka"]), "full")
     state = F.when(F.col("__in_a").isNull(), "resolved").when(F.col("__in_b").isNull(), "new").otherwise("remaining")
     return j.select(F.coalesce("__kb", "__ka").alias(key), "beforeQty", "afterQty", state.alias("state"))
+
+
+def multiset_checksum(df: DataFrame) -> DataFrame:
+    """One row: the row count and order-free sums of two 64-bit row hashes.
+
+    Equal multisets always give equal checksums; different ones collide only
+    with negligible probability. It is a single pass with partial
+    aggregation and no shuffle of rows, for tables too large to diff.
+    """
+    cols = [F.col(c) for c in df.columns]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(first), F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(second), F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    )
+
+
+def checksums_equal(actual: DataFrame, expected: DataFrame) -> bool:
+    a = multiset_checksum(actual.select(*expected.columns)).first()
+    e = multiset_checksum(expected).first()
+    return tuple(a) == tuple(e)

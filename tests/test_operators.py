@@ -239,3 +239,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_checksum_sees_copies_and_changes(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
+    same = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "a int, b string")
+    fewer = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
+    changed = spark.createDataFrame([(1, None), (1, ""), (2, "x")], "a int, b string")
+    assert reconcile.checksums_equal(a, same)
+    assert not reconcile.checksums_equal(a, fewer)
+    assert not reconcile.checksums_equal(a, changed)

@@ -159,3 +159,12 @@ def test_jobs_on_the_demo_folder(spark, demo_dir):
     assert [r.matched for r in run.collect()] == [True, True, True]
     counts = {r.tableName: r.rowCount for r in publishing.seed_and_publish(spark, demo_dir).collect()}
     assert counts == {"suppliers": 3, "products": 12, "inventory": 12, "sales_orders": 8, "order_lines": 16}
+
+
+def test_checksum_verification(spark):
+    ds = demo(spark)
+    ns = fresh_namespace(spark)
+    written = catalog.publish_table(ds["order_lines"], f"{ns}.order_lines", "me", "create", verify="checksum")
+    assert written.count() == 16
+    with pytest.raises(catalog.ReadbackMismatch):
+        catalog.verify_readback(spark, f"{ns}.order_lines", ds["order_lines"].limit(15), "checksum")
