@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from stockline.operators.merge import merge_inventory_snapshots, upsert_order_lines
-from stockline.session import fresh_path, work_root
+from stockline.session import fresh_path, stage
 from stockline.sources.tables import read_table
 
 
@@ -19,7 +19,6 @@ def _current(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_into(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
     """Replace the table at ``path`` with ``merged``, staged first because it may read ``path``."""
-    work_root(spark)
     staged = stage(merged, "merge")
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

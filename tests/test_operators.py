@@ -249,3 +249,20 @@ def test_checksum_sees_copies_and_changes(spark):
     assert reconcile.checksums_equal(a, same)
     assert not reconcile.checksums_equal(a, fewer)
     assert not reconcile.checksums_equal(a, changed)
+
+
+def test_merge_jobs_update_tables_in_place(spark):
+    from stockline.plans import merges
+
+    t0 = datetime(2026, 9, 1, tzinfo=UTC)
+    rows = [("I1", "P1", "W01", 5, t0), ("I1", "P1", "W01", 7, t0 + timedelta(days=1)), ("I2", "P2", "W01", 3, t0)]
+    updates = spark.createDataFrame(rows, "inventoryId string, productId string, warehouseId string, onHandQty bigint, snapshotAt timestamp")
+    target = fresh_path(spark, "stock")
+    first = sorted(tuple(r)[:4] for r in merges.merge_inventory(spark, target, updates).collect())
+    again = sorted(tuple(r)[:4] for r in merges.merge_inventory(spark, target, updates).collect())
+    assert first == again == [("I1", "P1", "W01", 7), ("I2", "P2", "W01", 3)]
+    lines = spark.createDataFrame([("L1", "O1", "P1", 10, 10, 0), ("L2", "O1", "P1", 1, 0, 1), ("L2", "O1", "P1", 1, 1, 0)], ORDER_LINES.ddl)
+    run = fresh_path(spark, "lines")
+    merged = merges.upsert_lines(spark, f"{run}/t", f"{run}/q", lines)
+    assert [r.orderLineId for r in merged.collect()] == ["L1"]
+    assert spark.read.parquet(f"{run}/q").count() == 2
