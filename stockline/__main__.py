@@ -33,7 +33,8 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"stockline {args.job}").getOrCreate()
+    # A batch run needs no web UI.
+    spark = SparkSession.builder.appName(f"stockline {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = find_job(args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
