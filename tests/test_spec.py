@@ -74,3 +74,14 @@ def test_iso_instants_round_trip(spark, items):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(iso_instant("t")).collect()]
     assert [g.replace(tzinfo=timezone.utc) if g.tzinfo is None else g.astimezone(timezone.utc) for g in got] == want
+
+
+def test_command_line_finds_jobs():
+    import pytest
+
+    from stockline.__main__ import find_job
+    from stockline.plans import reports
+
+    assert find_job("shortage_report") is reports.shortage_report
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
