@@ -144,7 +144,8 @@ def order_has_shortage(ds: Dataset, order_ids: Iterable[str] | DataFrame | None
     if order_ids is None:
         given = orders
     else:
-        given = _id_frame(ds["sales_orders"].sparkSession, order_ids).where(F.col("orderId").isNotNull()).distinct()
+        # A null ID matches no order, so it gets a row with a null answer.
+        given = _id_frame(ds["sales_orders"].sparkSession, order_ids).distinct()
     known = orders.withColumn("__known", F.lit(True))
     short = ds["order_lines"].where(is_short()).select("orderId").distinct().withColumn("__short", F.lit(True))
     return (

@@ -69,8 +69,8 @@ def test_acceptance_questions(spark):
     assert rows(reports.supplier_impact(ds, "S01")) == [("O001",)]
     assert rows(reports.supplier_impact(demo(spark, "replenished"), "S01")) == []
     assert rows(reports.supplier_impact(ds, "s01")) == []
-    answers = {r.orderId: r.hasShortage for r in reports.order_has_shortage(ds, ["O004", "O999", "O001"]).collect()}
-    assert answers == {"O004": False, "O999": None, "O001": True}
+    answers = {r.orderId: r.hasShortage for r in reports.order_has_shortage(ds, ["O004", "O999", "O001", None, "O001"]).collect()}
+    assert answers == {"O004": False, "O999": None, "O001": True, None: None}
     lookup = rows(reports.order_lookup(ds, ["O999", "o001"]).select("orderId", "found", "status"))
     assert sorted(lookup) == [("O999", False, None), ("o001", False, None)]
     at_risk = reports.orders_at_risk(ds).orderBy("orderId").collect()
