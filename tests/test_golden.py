@@ -170,3 +170,19 @@ def test_acceptance_answers(spark):
     assert all(r.status == "window_stated" for r in by_case["ambiguous"])
     assert [r.status for r in by_case["unknown-cause"]] == ["cannot_determine"]
     assert [r.status for r in by_case["access"]] == ["outside_data"]
+
+
+def test_neighbors_in_every_direction(spark):
+    from stockline.plans import graph as graph_jobs
+    from stockline.session import fresh_path
+
+    folder = fresh_path(spark, "demo_graph")
+    for name, df in demo(spark).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    stock = graph_jobs.graph_neighbors(spark, folder, ["P01"])
+    assert stock.columns == ["productId", "inventoryId", "warehouseId", "onHandQty", "snapshotAt"]
+    assert [(r.inventoryId, r.onHandQty) for r in stock.collect()] == [("I001", 16)]
+    lines = graph_jobs.graph_neighbors(spark, folder, ["O001"], "contains_line", "out")
+    assert sorted(r.orderLineId for r in lines.collect()) == ["OL001", "OL002"]
+    supplier = graph_jobs.graph_neighbors(spark, folder, ["P05"], "supplies", "in").collect()
+    assert [(r.productId, r.supplierId) for r in supplier] == [("P05", "S02")]
