@@ -8,7 +8,7 @@ falling back from five characters to one.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,37 +31,37 @@ def grams(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Word and n-gram frequencies per language.
 
-    ``counts`` maps each word to its counts by language, in the order of
-    ``languages``. Scores of up to ``max_cached`` words are remembered.
+    ``counts`` has a row per word of ``words`` and a column per language.
+    Scores of up to ``max_cached`` words are remembered.
     """
 
-    def __init__(self, languages: list[str], counts: dict[str, np.ndarray], max_cached: int = 300_000) -> None:
+    def __init__(self, languages: list[str], words: list[str], counts: np.ndarray, max_cached: int = 300_000) -> None:
         self.languages = languages
         self.max_cached = max_cached
-        self.tables: list[dict[str, np.ndarray]] = []
+        self.words, self.word_logs = dict(zip(words, range(len(words)))), self._logarithms(counts)
+        self.grams: list[dict[str, int]] = []
+        self.gram_logs: list[np.ndarray] = []
         for n in range(1, LONGEST_GRAM + 1):
-            table: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-            for word, seen in counts.items():
-                for gram in grams(word, n):
-                    table[gram] += seen
-            self.tables.append(self._logarithms(table))
-        self.words = self._logarithms(counts)
+            index: dict[str, int] = {}
+            places = [(index.setdefault(g, len(index)), w) for w, word in enumerate(words) for g in grams(word, n)]
+            gram, word = np.array(places, int).reshape(-1, 2).T
+            sums = [np.bincount(gram, column[word], len(index)) for column in counts.T]
+            self.grams.append(index)
+            self.gram_logs.append(self._logarithms(np.array(sums).T))
         self.cache: dict[str, np.ndarray] = {}
 
     @staticmethod
-    def _logarithms(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        values = np.array(list(counts.values())) + 0.5
-        return dict(zip(counts, np.log(values / values.sum(axis=0))))
+    def _logarithms(counts: np.ndarray) -> np.ndarray:
+        smoothed = counts + 0.5
+        return np.log(smoothed / smoothed.sum(axis=0))
 
     def word_scores(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.word_logs[known]
         for n in range(LONGEST_GRAM, 0, -1):
-            table = self.tables[n - 1]
-            if found := [table[g] for g in grams(word, n) if g in table]:
-                return np.mean(found, axis=0)
+            index = self.grams[n - 1]
+            if found := [index[g] for g in grams(word, n) if g in index]:
+                return self.gram_logs[n - 1][found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -99,7 +99,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         .collect()
     )
     languages = sorted({lang for row in table for lang in row["by"]})
-    return LanguageModel(languages, {row["word"]: np.array([row["by"].get(lang, 0) for lang in languages], float) for row in table})
+    counts = np.array([[row["by"].get(lang, 0) for lang in languages] for row in table], float).reshape(len(table), len(languages))
+    return LanguageModel(languages, [row["word"] for row in table], counts)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
