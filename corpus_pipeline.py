@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockline.llm import byte_level, exact_dedup, language, near_dedup, packing, personal_data
+from stockline.llm.selection import by_id
 from stockline.session import stage, unstage
 
 
@@ -32,9 +33,8 @@ def near_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def _without_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    # Written first, so that Spark knows how few they are and need not shuffle the texts.
     dropped = stage(decisions.filter(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return by_id(docs, dropped, keep=False).select(*docs.columns)
 
 
 def personal_data_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

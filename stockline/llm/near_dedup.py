@@ -11,7 +11,7 @@ the full sets.
 
 Documents with equal sets are joined beforehand. At a node that stays large,
 documents are compared with its first and last document instead of with each
-other; those unlike the first go on to the node's children. A large group of
+other; those unlike the first go on to nodes further below. A large group of
 near copies thus costs work in proportion to its size.
 """
 
@@ -24,11 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from stockline.llm.components import connected_components
+from stockline.llm.selection import by_id
 from stockline.llm.shingles import TOKENS, minwise_tokens, set_digest, shingle_set, similar
 from stockline.session import stage, unstage
 
-#: Levels of the tree that are walked before nodes are looked at.
-FIRST_LEVELS = 3
+#: Levels of the tree that are walked before nodes are looked at again.
+LEVELS = 3
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -50,6 +51,15 @@ def children(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _mixed(paths[row] * np.uint64(0x9E3779B97F4A7C15) + (choice << np.uint64(32)) + token), row
 
 
+def descend(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes ``LEVELS`` below ``paths``, and which row of ``tokens`` each belongs to."""
+    owner = np.arange(len(paths))
+    for _ in range(LEVELS):
+        paths, row = children(paths, tokens[owner])
+        owner = owner[row]
+    return paths, owner
+
+
 def _matrix(tokens: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(tokens), "uint32").reshape(-1, TOKENS)
 
@@ -72,12 +82,10 @@ def _first_nodes(trees: int):
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens, ids = _matrix(batch["tokens"]), batch["doc_id"].to_numpy()
-            paths = _mixed(np.repeat(np.arange(1, trees + 1, dtype="uint64") * np.uint64(0xA24BAED4963EE407), len(ids)))
-            owner = np.tile(np.arange(len(ids)), trees)
-            for _ in range(FIRST_LEVELS):
-                paths, row = children(paths, tokens[owner])
-                owner = owner[row]
-            yield pd.DataFrame({"path": paths.view("int64"), "doc_id": ids[owner]})
+            for tree in range(trees):
+                root = np.full(len(ids), tree + 1, "uint64") * np.uint64(0xA24BAED4963EE407)
+                paths, owner = descend(_mixed(root), tokens)
+                yield pd.DataFrame({"path": paths.view("int64"), "doc_id": ids[owner]})
 
     return walk
 
@@ -87,11 +95,16 @@ def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         own, first, last = (_matrix(batch[c]) for c in ("tokens", "first_tokens", "last_tokens"))
         to_first, to_last = (own == first).mean(axis=1), (own == last).mean(axis=1)
-        for partner, near in (("first", to_first), ("last", to_last)):
-            pairs = batch[near >= 0.6]
-            yield pd.DataFrame({"path": None, "doc_id": pairs["doc_id"], "partner": pairs[partner]})
+        near = pd.concat(
+            [
+                pd.DataFrame({"doc_id": batch["doc_id"], "partner": batch["first"]})[to_first >= 0.6],
+                pd.DataFrame({"doc_id": batch["doc_id"], "partner": batch["last"]})[to_last >= 0.6],
+            ]
+        )
+        near = near[near["doc_id"] != near["partner"]].drop_duplicates()
+        yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "partner": near["partner"]})
         unlike = to_first < 0.8
-        paths, row = children(batch["path"].to_numpy("int64").view("uint64")[unlike], own[unlike])
+        paths, row = descend(batch["path"].to_numpy("int64").view("uint64")[unlike], own[unlike])
         yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[unlike][row], "partner": None})
 
 
@@ -106,16 +119,15 @@ def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
         together = at.join(shared.filter(F.col("size") <= small).select("path"), "path").groupBy("path").agg(F.collect_set("doc_id").alias("ids"))
         pairs = F.flatten(F.transform("ids", lambda x: F.transform(F.filter("ids", lambda y: y > x), lambda y: F.struct(x.alias("a"), y.alias("b")))))
         found.append(stage(together.select(F.inline(pairs)).distinct(), "pairs"))
-        large = shared.filter(F.col("size") > small)
+        large = stage(shared.filter(F.col("size") > small).drop("size"), "large_nodes")
         if large.isEmpty():
             break
         for end in ("first", "last"):
             large = large.join(tokens.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens")), end)
-        large = stage(large, "large_nodes")
         divided = stage(at.join(large, "path").join(tokens, "doc_id").mapInPandas(_divide, "path long, doc_id long, partner long"), "divided")
         pair = (F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
-        found.append(stage(divided.filter("partner != doc_id").select(*pair).distinct(), "pairs"))
-        unstage(at, shared, large)
+        found.append(stage(divided.filter("partner is not null").select(*pair).distinct(), "pairs"))
+        unstage(at, shared)
         at = divided.filter("path is not null").select("path", "doc_id")
         at = stage(at, "nodes")
         unstage(divided)
@@ -138,7 +150,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             yield batch.loc[[similar(np.frombuffer(a, "uint64"), np.frombuffer(b, "uint64"), percent) for a, b in sets], ["a", "b"]]
 
     involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
-    sets = stage(docs.join(involved, "doc_id", "left_semi").mapInPandas(shingle, "doc_id long, shingles binary"), "sets")
+    sets = stage(by_id(docs, involved).mapInPandas(shingle, "doc_id long, shingles binary"), "sets")
     of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
     links = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "links")
     unstage(involved, sets)
@@ -172,7 +184,7 @@ def near_copies(
     members = stage(sketched.join(equal, "digest", "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same"), "tokens"), "members")
     unstage(sketched, equal)
 
-    distinct = members.filter("doc_id = same and n_shingles > 0").dropDuplicates(["doc_id"])
+    distinct = members.filter("doc_id = same and n_shingles > 0")
     pairs = _candidates(distinct, trees, small)
     groups = connected_components(_confirmed(pairs, texts, words, percent))
     component = F.coalesce("component", "same", "doc_id")
