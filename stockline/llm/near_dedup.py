@@ -137,6 +137,28 @@ def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
     return stage(pairs.distinct(), "candidates")
 
 
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that agree in at least six tenths of their minwise tokens.
+
+    A similarity of 0.8 falls below that by chance about once in 30,000 pairs.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[(_matrix(batch["a_tokens"]) == _matrix(batch["b_tokens"])).mean(axis=1) >= 0.6, ["a", "b"]]
+
+    met = _ids(pairs)
+    tokens = stage(by_id(sets.select("doc_id", "tokens"), met), "tokens")
+    of = lambda end: tokens.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
+    likely = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "likely")
+    unstage(met, tokens)
+    return likely
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -149,7 +171,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             sets = zip(batch["a_set"], batch["b_set"])
             yield batch.loc[[similar(np.frombuffer(a, "uint64"), np.frombuffer(b, "uint64"), percent) for a, b in sets], ["a", "b"]]
 
-    involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    involved = _ids(pairs)
     sets = stage(by_id(docs, involved).mapInPandas(shingle, "doc_id long, shingles binary"), "sets")
     of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
     links = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "links")
@@ -185,7 +207,7 @@ def near_copies(
     unstage(sketched, equal)
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
-    pairs = _candidates(distinct, trees, small)
+    pairs = _likely(_candidates(distinct, trees, small), distinct)
     groups = connected_components(_confirmed(pairs, texts, words, percent))
     component = F.coalesce("component", "same", "doc_id")
     return members.join(groups, members["same"] == groups["id"], "left").select(
