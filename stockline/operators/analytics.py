@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from stockline.functions.columns import floored_shortage, is_open, is_short, utc_date
 from stockline.functions.window import DEFAULT_WINDOW, Window, utc
 from stockline.operators.reports import order_line_rows, shortage_paths
-from stockline.operators.joins import dimension
 
 Dataset = Mapping[str, DataFrame]
 
@@ -217,24 +216,15 @@ def weekly_orders_at_risk(
     )
 
 
-def approx_distinct_short_orders(ds: Dataset, window: Window = DEFAULT_WINDOW, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct short orders per supplier.
+def approx_distinct_short_orders(ds: Dataset, window: Window = DEFAULT_WINDOW, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct short orders per supplier, from one theta sketch each.
 
-    A HyperLogLog++ estimate (relative standard deviation ``rsd``) is used
-    for every supplier; suppliers whose estimate is small are then counted
-    exactly over their own rows only, so small counts are exact.
+    A sketch keeps up to 2^``log_entries`` hashes: counts up to that number are
+    exact, larger ones have a relative standard error of about 1 / sqrt(2^``log_entries``).
     """
-    base = shortage_paths(ds, window).select("supplierId", "orderId")
-    est = base.groupBy("supplierId").agg(F.approx_count_distinct("orderId", rsd).alias("__est"))
-    small = est.where(F.col("__est") < 1000).select("supplierId")
-    exact = (
-        base.join(dimension(small), "supplierId", "left_semi")
-        .groupBy("supplierId")
-        .agg(F.countDistinct("orderId").alias("__exact"))
-    )
-    return est.join(exact, "supplierId", "left").select(
-        "supplierId", F.coalesce("__exact", "__est").cast("bigint").alias("orders")
-    )
+    orders = shortage_paths(ds, window).where(F.col("orderId").isNotNull())
+    sketches = orders.groupBy("supplierId").agg(F.theta_sketch_agg("orderId", log_entries).alias("__sketch"))
+    return sketches.select("supplierId", F.theta_sketch_estimate("__sketch").cast("bigint").alias("orders"))
 
 
 def approx_shortage_quantiles(lines: DataFrame, probabilities=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -314,7 +304,7 @@ def restock_too_late(ds: Dataset, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """
     products = ds["products"].where(F.col("productId").isNotNull() & F.col("supplierId").isNotNull()).select("productId", "supplierId")
     leads = ds["suppliers"].where(F.col("supplierId").isNotNull()).select("supplierId", "leadTimeDays")
-    base = order_line_rows(ds, window).join(dimension(products.join(leads, "supplierId")), "productId").withColumn(
+    base = order_line_rows(ds, window).join(products.join(leads, "supplierId"), "productId").withColumn(
         "shortageQty", F.col("requestedQty") - F.col("allocatedQty")
     )
     start = int(window.start.timestamp()) * 1_000_000

@@ -149,7 +149,7 @@ def check_orphans(ds: Dataset, foreign_keys=FOREIGN_KEYS) -> DataFrame:
     parts = []
     for fk in foreign_keys:
         child_key = TABLES[fk.child].key
-        parents = ds[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).where(F.col(fk.column).isNotNull()).distinct()
+        parents = ds[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).where(F.col(fk.column).isNotNull())
         orphans = ds[fk.child].where(F.col(fk.column).isNotNull()).join(parents, fk.column, "left_anti")
         detail = F.concat(F.lit(f"no {fk.parent}.{fk.parent_key} = "), F.col(fk.column))
         parts.append(_violations(orphans, "C4", fk.child, fk.column, F.col(child_key), detail))

@@ -55,7 +55,8 @@ def connected_orders(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     rounds = 0
     while True:
         rounds += 1
-        product_label = links.join(labels, "orderId").groupBy("productId").agg(F.min("label").alias("plabel"))
+        # Written first, so that the join below can be split at a hot product.
+        product_label = stage(links.join(labels, "orderId").groupBy("productId").agg(F.min("label").alias("plabel")), "product_labels")
         proposed = links.join(product_label, "productId").groupBy("orderId").agg(F.min("plabel").alias("plabel"))
         stepped = labels.join(proposed, "orderId", "left").select(
             "orderId", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("__old")
@@ -75,11 +76,12 @@ def connected_orders(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         log.info("component labelling round %d: %s", rounds, "changed" if changed else "stable")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("componentSize"))
+    labels = stage(labels, "component_labels")
+    sizes = stage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("componentSize")), "component_sizes")
     return labels.join(sizes, "label").select(
         "orderId", F.col("label").alias("componentId"), F.col("componentSize").cast("bigint")
     )
 
 
 def shortage_components(ds: Dataset) -> DataFrame:
-    return connected_orders(shortage_edges(ds))
+    return connected_orders(stage(shortage_edges(ds), "shortage_edges"))

@@ -1,59 +1,27 @@
-"""Join helpers with a checked broadcast and a distributed global rank."""
+"""A distributed global rank."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows below which a dimension side is broadcast. Tunable per session with
-# the ``stockline.broadcastMaxRows`` setting; beyond it the join is left to a
-# sort-merge plan, where adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("stockline.broadcastMaxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap for
-    a large side.
-    """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
-def dimension(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if its size is proven small."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+from stockline.session import stage
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Attach a 1-based position in the total order ``order`` without one-task windows.
 
-    Rows are range-partitioned by the sort key and numbered inside each
-    partition; a partition's offset is the row count of the partitions before
-    it, computed from a per-partition count (one row per partition). Ties in
-    the sort key get distinct, arbitrary positions.
+    Rows are range-partitioned by the sort key, numbered inside each partition
+    and written once; a partition's offset is the row count of the partitions
+    before it. Range bounds are sampled anew whenever a plan runs, so offsets
+    and rows must come from that one written copy. Ties in the sort key get
+    distinct, arbitrary positions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = "__part"
-    local = "__local"
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
-        part, F.spark_partition_id()
-    )
-    sorted_df = sorted_df.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
-    counts = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        part,
-        (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    )
-    return (
-        sorted_df.join(F.broadcast(offsets), part)
-        .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local)).cast("bigint"))
-        .drop(part, local, "__offset")
-    )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The generated number holds the partition above 33 bits for the row within it.
+    numbered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
+    placed = stage(numbered, "ranked").withColumn("__part", F.shiftright("__id", 33))
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
+    local = F.col("__id").bitwiseAND(F.lit(2**33 - 1)) + 1
+    return placed.join(offsets, "__part").withColumn(name, (F.col("__offset") + local).cast("bigint")).drop("__part", "__id", "__offset")

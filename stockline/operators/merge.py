@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockline.operators.joins import dimension
+from stockline.session import stage
 from stockline.spec import INVENTORY, ORDER_LINES
 
 _MIN_LONG = -(2**63)
@@ -56,11 +56,11 @@ def split_order_line_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         *cols, F.lit("missing key").alias("reason")
     )
     row = F.struct(*cols)
-    per_key = updates.where(keyed).groupBy("orderLineId").agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+    per_key = stage(updates.where(keyed).groupBy("orderLineId").agg(F.min(row).alias("__lo"), F.max(row).alias("__hi")), "lines_by_key")
     single = F.col("__lo") == F.col("__hi")
     clean = per_key.where(single).select(*[F.col(f"__lo.{c}").alias(c) for c in cols])
     conflicting_keys = per_key.where(~single).select("orderLineId")
-    conflicts = updates.join(dimension(conflicting_keys), "orderLineId", "left_semi").select(
+    conflicts = updates.join(conflicting_keys, "orderLineId", "left_semi").select(
         *cols, F.lit("conflicting versions").alias("reason")
     )
     return clean, keyless.unionByName(conflicts)

@@ -27,10 +27,6 @@ def multiset_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def multiset_equal(actual: DataFrame, expected: DataFrame) -> bool:
-    return multiset_diff(actual, expected).isEmpty()
-
-
 def multiset_match_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows present in both (with multiplicity), only left and only right, and agreement."""
     cols = left.columns

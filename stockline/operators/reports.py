@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from stockline.functions.columns import is_open, is_short, shortage
 from stockline.functions.window import DEFAULT_WINDOW, Window
-from stockline.operators.joins import dimension
 
 Dataset = Mapping[str, DataFrame]
 
@@ -60,7 +59,7 @@ def shortage_paths(ds: Dataset, window: Window | None = DEFAULT_WINDOW, short_on
     requestedQty, allocatedQty.
     """
     rows = order_line_rows(ds, window, short_only)
-    dim = dimension(product_suppliers(ds))
+    dim = product_suppliers(ds)
     return rows.join(dim, "productId").select(
         "orderId",
         "orderLineId",
@@ -182,8 +181,8 @@ def shortage_by_order(lines: DataFrame) -> DataFrame:
 
 def table_counts(ds: Dataset) -> DataFrame:
     """Row count of each table, repeats and null rows included."""
-    parts = [df.select(F.lit(name).alias("tableName"), F.lit(1).alias("__one")) for name, df in ds.items()]
+    parts = [df.agg(F.count(F.lit(1)).alias("rowCount")).select(F.lit(name).alias("tableName"), "rowCount") for name, df in ds.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("tableName").agg(F.count("__one").alias("rowCount"))
+    return union

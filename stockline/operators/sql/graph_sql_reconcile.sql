@@ -7,7 +7,7 @@ WITH report AS (
       AND l.requestedQty > l.allocatedQty
 ),
 per_row AS (
-    SELECT COUNT(*) FILTER (WHERE orderLineId IS NOT NULL) AS g, COUNT(*) AS q
+    SELECT COUNT(*) AS g, COUNT(*) AS q
     FROM report GROUP BY orderId, orderLineId, productId, supplierId, shortageQty
 )
 SELECT CAST(COALESCE(SUM(LEAST(g, q)), 0) AS BIGINT) AS matched,

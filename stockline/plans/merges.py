@@ -3,37 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from stockline.operators.merge import merge_inventory_snapshots, upsert_order_lines
-from stockline.session import fresh_path, stage
+from stockline.session import fresh_path
 from stockline.sources.tables import read_table
-
-
-def _current(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_into(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
-    """Replace the table at ``path`` with ``merged``, staged first because it may read ``path``."""
-    staged = stage(merged, "merge")
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from stockline.sources.versions import latest, write_next
 
 
 def merge_inventory(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
     """Merge stock rows into the current-stock table at ``target`` and return it."""
-    return merge_into(spark, target, merge_inventory_snapshots(_current(spark, target), updates))
+    return write_next(merge_inventory_snapshots(latest(spark, target), updates), target)
 
 
 def upsert_lines(spark: SparkSession, target: str, quarantine: str, updates: DataFrame) -> DataFrame:
-    """Merge order lines into the table at ``target``, appending rejected rows to ``quarantine``."""
-    merged, rejected = upsert_order_lines(_current(spark, target), updates)
-    rejected.write.mode("append").parquet(quarantine)
-    return merge_into(spark, target, merged)
+    """Merge order lines into the table at ``target`` and set rejected rows aside in ``quarantine``.
+
+    Rows that the quarantine holds already are not added again, so repeating a
+    merge changes neither table.
+    """
+    merged, rejected = upsert_order_lines(latest(spark, target), updates)
+    known = latest(spark, quarantine)
+    write_next(rejected if known is None else known.unionByName(rejected.exceptAll(known)), quarantine)
+    return write_next(merged, target)
 
 
 def inventory_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,12 @@ from stockline.operators.reconcile import multiset_diff, ordered_diff
 from stockline.operators.reports import REPORT_COLUMNS, shortage_report
 from stockline.session import fresh_namespace, fresh_path, stage
 from stockline.sources import catalog
+from stockline.sources.catalog import CONFIRMATION
 from stockline.sources.ingest import ingest_raw, typed_receipts
 from stockline.sources.tables import read_dataset, read_table
 from stockline.spec import DATASET_TABLES, LABELS, RELATIONSHIPS, TableSpec
 
 DEFAULT_OWNER = "stockline"
-CONFIRMATION = "publish"
 
 
 def publish_create(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:

@@ -36,19 +36,22 @@ def ingest_raw(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     for n, df in raw.items():
         check_schema(df, TABLES[n])
     counts = []
+    size = lambda df, name: df.agg(F.count(F.lit(1)).alias(name))
     for n, df in raw.items():
         typed = conform(df, TABLES[n])
         if n == "receipts":
             kept, quarantined = typed_receipts(typed)
             quarantined.write.parquet(f"{out_dir}/quarantine/{n}")
+            aside = size(spark.read.schema(quarantined.schema).parquet(f"{out_dir}/quarantine/{n}"), "rowsQuarantined")
         else:
             kept = typed
+            aside = spark.range(1).select(F.lit(0).cast("bigint").alias("rowsQuarantined"))
         kept.write.parquet(f"{out_dir}/typed/{n}")
-        counts.append(spark.read.parquet(table_path(data_dir, n)).select(F.lit(n).alias("tableName"), F.lit(1).alias("__read"), F.lit(0).alias("__kept")))
-        counts.append(spark.read.parquet(f"{out_dir}/typed/{n}").select(F.lit(n).alias("tableName"), F.lit(0).alias("__read"), F.lit(1).alias("__kept")))
+        read = size(spark.read.parquet(table_path(data_dir, n)), "rowsRead")
+        stored = size(spark.read.schema(kept.schema).parquet(f"{out_dir}/typed/{n}"), "rowsKept")
+        # One row each.
+        counts.append(read.crossJoin(stored).crossJoin(aside).select(F.lit(n).alias("tableName"), "rowsRead", "rowsKept", "rowsQuarantined"))
     union = counts[0]
     for c in counts[1:]:
         union = union.unionByName(c)
-    return union.groupBy("tableName").agg(
-        F.sum("__read").cast("bigint").alias("rowsRead"), F.sum("__kept").cast("bigint").alias("rowsKept")
-    ).withColumn("rowsQuarantined", F.col("rowsRead") - F.col("rowsKept"))
+    return union

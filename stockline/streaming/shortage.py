@@ -30,7 +30,7 @@ def start_open_shortage(
     reader = spark.readStream.schema(ORDER_LINES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).where(is_short() & F.col("productId").isNotNull()).join(open_ids, "orderId", "left_semi")
+    lines = reader.parquet(source).where(is_short()).join(open_ids, "orderId", "left_semi")
     return (
         lines.writeStream.foreachBatch(batch_writer(output, _product_deltas))
         .option("checkpointLocation", checkpoint)

@@ -253,6 +253,7 @@ def test_checksum_sees_copies_and_changes(spark):
 
 def test_merge_jobs_update_tables_in_place(spark):
     from stockline.plans import merges
+    from stockline.sources.versions import latest
 
     t0 = datetime(2026, 9, 1, tzinfo=UTC)
     rows = [("I1", "P1", "W01", 5, t0), ("I1", "P1", "W01", 7, t0 + timedelta(days=1)), ("I2", "P2", "W01", 3, t0)]
@@ -265,4 +266,7 @@ def test_merge_jobs_update_tables_in_place(spark):
     run = fresh_path(spark, "lines")
     merged = merges.upsert_lines(spark, f"{run}/t", f"{run}/q", lines)
     assert [r.orderLineId for r in merged.collect()] == ["L1"]
-    assert spark.read.parquet(f"{run}/q").count() == 2
+    assert latest(spark, f"{run}/q").count() == 2
+    again = merges.upsert_lines(spark, f"{run}/t", f"{run}/q", lines)
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in merged.collect()]
+    assert latest(spark, f"{run}/q").count() == 2

@@ -17,47 +17,47 @@ def test_refusals_before_any_spark_call():
     with pytest.raises(catalog.PublishRefused):
         catalog.publish(ds, "ns", "me", "create", "")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, "ns; DROP TABLE x", "me", "create", "yes")
+        catalog.publish(ds, "ns; DROP TABLE x", "me", "create", "publish")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, "ns", "me", "append", "yes")
+        catalog.publish(ds, "ns", "me", "append", "publish")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish({"suppliers": None}, "ns", "me", "create", "yes")
+        catalog.publish({"suppliers": None}, "ns", "me", "create", "publish")
 
 
 def test_missing_namespace_is_not_created(spark):
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(demo(spark), "no_such_namespace_here", "me", "create", "yes")
+        catalog.publish(demo(spark), "no_such_namespace_here", "me", "create", "publish")
     assert not spark.catalog.databaseExists("no_such_namespace_here")
 
 
 def test_create_then_refuse_existing(spark):
     ds = demo(spark)
     ns = fresh_namespace(spark)
-    manifest = {r.tableName: r.rowCount for r in catalog.publish(ds, ns, "me", "create", "yes").collect()}
+    manifest = {r.tableName: r.rowCount for r in catalog.publish(ds, ns, "me", "create", "publish").collect()}
     assert manifest == {"suppliers": 3, "products": 12, "inventory": 12, "sales_orders": 8, "order_lines": 16}
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {ns}.order_lines").collect()}
     assert props[catalog.OWNER_PROPERTY] == "me"
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, ns, "me", "create", "yes")
+        catalog.publish(ds, ns, "me", "create", "publish")
 
 
 def test_replace_guards_leave_table_untouched(spark):
     ds = demo(spark)
     ns = fresh_namespace(spark)
-    catalog.publish(ds, ns, "me", "create", "yes")
+    catalog.publish(ds, ns, "me", "create", "publish")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, ns, "someone_else", "replace", "yes")
+        catalog.publish(ds, ns, "someone_else", "replace", "publish")
     # A table of another schema under the same name.
     spark.sql(f"DROP TABLE {ns}.suppliers")
     spark.sql(f"CREATE TABLE {ns}.suppliers (supplierId string, leadTimeDays bigint) USING parquet TBLPROPERTIES ('{catalog.OWNER_PROPERTY}' = 'me')")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, ns, "me", "replace", "yes")
+        catalog.publish(ds, ns, "me", "replace", "publish")
     # Nothing was written: the other tables still hold the original rows.
     assert spark.table(f"{ns}.order_lines").count() == 16
     spark.sql(f"DROP TABLE {ns}.suppliers")
     spark.sql(f"CREATE TABLE {ns}.suppliers ({TABLES['suppliers'].ddl}) USING json TBLPROPERTIES ('{catalog.OWNER_PROPERTY}' = 'me')")
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(ds, ns, "me", "replace", "yes")
+        catalog.publish(ds, ns, "me", "replace", "publish")
 
 
 def test_external_table_is_refused(spark):
@@ -72,10 +72,10 @@ def test_external_table_is_refused(spark):
 
 def test_replace_and_reset(spark):
     ns = fresh_namespace(spark)
-    publishing.seed(spark, "replenished", publishing.generate.Sizes(), ns, "me", "create", "yes")
+    publishing.seed(spark, "replenished", publishing.generate.Sizes(), ns, "me", "create", "publish")
     published = catalog.open_dataset(spark, ns, views=False)
     assert shortage_report(published).count() == 2
-    publishing.reset(spark, publishing.generate.Sizes(), ns, "me", "yes")
+    publishing.reset(spark, publishing.generate.Sizes(), ns, "me", "publish")
     published = catalog.open_dataset(spark, ns, views=False)
     assert [r.orderLineId for r in shortage_report(published).collect()] == ["OL001", "OL003", "OL005"]
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {ns}.inventory").collect()}
@@ -92,7 +92,7 @@ def test_readback_mismatch_is_detected(spark):
 
 def test_replenish_published_tables(spark):
     ns = fresh_namespace(spark)
-    publishing.seed(spark, "initial", publishing.generate.Sizes(), ns, "me", "create", "yes")
+    publishing.seed(spark, "initial", publishing.generate.Sizes(), ns, "me", "create", "publish")
     from datetime import datetime, timezone
 
     # A made-up receipt feed: one receipt delivered twice, one for an unknown line.
@@ -101,7 +101,7 @@ def test_replenish_published_tables(spark):
         [(1, "OL001", 4, "2026-09-14T01:00:00Z", at), (1, "OL001", 4, "2026-09-14T01:00:00Z", at), (2, "OL999", 5, "2026-09-14T01:00:00Z", at)],
         "receiptId bigint, orderLineId string, qty bigint, receivedAt string, loadedAt timestamp",
     )
-    changed, report = publishing.replenish_published(spark, ns, receipts, "me", "yes", gate=True)
+    changed, report = publishing.replenish_published(spark, ns, receipts, "me", "publish", gate=True)
     assert [tuple(r) for r in changed.collect()] == [("OL001", 10, 0)]
     assert report.isEmpty()
     published = catalog.open_dataset(spark, ns, views=False)
@@ -112,22 +112,22 @@ def test_replenish_published_tables(spark):
 
 def test_graph_store_and_refresh(spark):
     ns = fresh_namespace(spark)
-    first = {(r.kind, r.name): r["count"] for r in publishing.store_graph(demo(spark), ns, "me", "yes", "create").collect()}
+    first = {(r.kind, r.name): r["count"] for r in publishing.store_graph(demo(spark), ns, "me", "publish", "create").collect()}
     assert first[("edge", "refers_to")] == 16
     changed = dict(demo(spark), order_lines=demo(spark)["order_lines"].where(F.col("orderLineId") != "OL016"))
-    second = {(r.kind, r.name): r["count"] for r in publishing.refresh_graph(changed, ns, "me", "yes").collect()}
+    second = {(r.kind, r.name): r["count"] for r in publishing.refresh_graph(changed, ns, "me", "publish").collect()}
     assert second[("edge", "refers_to")] == 15 and second[("vertex", "OrderLines")] == 15
 
 
 def test_no_write_before_every_guard_passes(spark):
     ds = demo(spark)
     ns = fresh_namespace(spark)
-    catalog.publish(ds, ns, "me", "create", "yes")
+    catalog.publish(ds, ns, "me", "create", "publish")
     # The last table in publishing order belongs to someone else.
     spark.sql(f"ALTER TABLE {ns}.order_lines SET TBLPROPERTIES ('{catalog.OWNER_PROPERTY}' = 'other')")
     smaller = dict(ds, suppliers=ds["suppliers"].where(F.col("supplierId") != "S03"))
     with pytest.raises(catalog.PublishRefused):
-        catalog.publish(smaller, ns, "me", "replace", "yes")
+        catalog.publish(smaller, ns, "me", "replace", "publish")
     assert spark.table(f"{ns}.suppliers").count() == 3
 
 

@@ -1,44 +1,61 @@
-"""A product on a third of all lines: the join is split by adaptive execution."""
+"""A product on a third of all lines: joins on it are split by adaptive execution."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from stockline.operators import reports
+from stockline.operators import checks, reports
 from stockline.operators.generate import Sizes, generate
+from stockline.operators.graph import PropertyGraph, Step
+from stockline.session import stage
+from stockline.spec import FOREIGN_KEYS
 
+SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4096",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
-def test_hot_product_join_is_split(spark):
+
+@pytest.fixture
+def skewed(spark):
+    saved = {k: spark.conf.get(k, None) for k in SETTINGS}
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
     ds = generate(spark, "initial", Sizes(suppliers=5, products=50, orders=30000))
-    lines = ds["order_lines"]
     # Made-up skew: a third of the lines move to product P01, all short. The
     # lines come from several tasks, as files do: a skewed partition is split
     # along map-task boundaries.
-    hot = lines.withColumn(
+    hot = ds["order_lines"].withColumn(
         "productId", F.when(F.pmod(F.xxhash64("orderLineId"), F.lit(3)) == 0, F.lit("P01")).otherwise(F.col("productId"))
-    ).withColumn("allocatedQty", F.lit(0).cast("bigint")).repartition(16)
-    skewed = dict(ds, order_lines=hot)
-    settings = {
-        "stockline.broadcastMaxRows": "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4096",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        window = reports.Window.of("2026-09-14T00:00:00Z", "2126-09-21T00:00:00Z")
-        report = reports.shortage_paths(skewed, window)
-        report = report.select("orderLineId", "productId", "supplierId")
-        rows = report.collect()
-        assert len(rows) == hot.count()
-        plan = report._jdf.queryExecution().executedPlan().toString()
-        assert "skew=true" in plan
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    )
+    ds = dict(ds, order_lines=hot.withColumn("allocatedQty", F.lit(0).cast("bigint")).repartition(16))
+    yield {name: stage(df, name) for name, df in ds.items()}
+    for k, v in saved.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def is_split(df) -> bool:
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report(skewed):
+    window = reports.Window.of("2026-09-14T00:00:00Z", "2126-09-21T00:00:00Z")
+    report = reports.shortage_paths(skewed, window).select("orderLineId", "productId", "supplierId")
+    assert report.count() == skewed["order_lines"].count()
+    assert is_split(report)
+
+
+def test_orphans(skewed):
+    to_products = [fk for fk in FOREIGN_KEYS if fk.child == "order_lines" and fk.parent == "products"]
+    assert is_split(checks.check_orphans(skewed, to_products))
+
+
+def test_graph(skewed):
+    graph = PropertyGraph(skewed)
+    assert is_split(graph.check_edges())
+    products = skewed["products"].select("productId")
+    assert is_split(graph.reach("Products", products, [Step("refers_to", "in", "l")]))
