@@ -63,9 +63,10 @@ def top_scores(
     queries = whole_vectors(embeddings.filter(is_query), id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
     norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
     count, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    width = max(width or 0, 1)
     branches = max(1, min(max_branches, (count or 0) // page_size))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(branches).toPandas()
-    tree = Branches(np.array([_padded(v, width or 0) for v in sample["vector"]]).reshape(-1, width or 0), float(longest or 0))
+    tree = Branches(np.array([_padded(v, width) for v in sample["vector"]]).reshape(-1, width), float(longest or 0))
 
     leaves = stage(_paged(vectors.mapInPandas(tree.assign, ENTRIES), page_size), "leaves")
     first = _visit(_paged(queries.mapInPandas(tree.assign_queries, ENTRIES), page_size), leaves, tree, k)

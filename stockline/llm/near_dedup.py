@@ -11,7 +11,7 @@ the full sets.
 
 Documents with equal sets are joined beforehand. At a node that stays large,
 documents are compared with its first and last document instead of with each
-other; those unlike the first go on to nodes further below. A large group of
+other; those not almost equal to the first go on to nodes further below. A large group of
 near copies thus costs work in proportion to its size.
 """
 
@@ -91,7 +91,7 @@ def _first_nodes(trees: int):
 
 
 def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """At large nodes: candidates to confirm, and the child nodes of documents unlike the first."""
+    """At large nodes: candidates to confirm, and the nodes below for documents not almost equal to the first."""
     for batch in batches:
         own, first, last = (_matrix(batch[c]) for c in ("tokens", "first_tokens", "last_tokens"))
         to_first, to_last = (own == first).mean(axis=1), (own == last).mean(axis=1)
@@ -103,7 +103,7 @@ def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
         near = near[near["doc_id"] != near["partner"]].drop_duplicates()
         yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "partner": near["partner"]})
-        unlike = to_first < 0.8
+        unlike = to_first < 0.9
         paths, row = descend(batch["path"].to_numpy("int64").view("uint64")[unlike], own[unlike])
         yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[unlike][row], "partner": None})
 
@@ -186,7 +186,7 @@ def near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
     trees: int = 10,
-    small: int = 16,
+    small: int = 64,
 ) -> DataFrame:
     """The group of near copies of every row of ``docs``.
 
