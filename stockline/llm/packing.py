@@ -61,13 +61,13 @@ def pack(docs: DataFrame, tokens: list[bytes], end_id: int = 1, length: int = 20
     ``start`` on and stands at ``offset`` in its sequence.
     """
     placed = stage(tokenise(docs, tokens, end_id, id_col, text_col), "tokens")
-    # One row per partition of the first pass.
+    # One row per partition of the first pass, so it is small enough to send to every executor.
     before = (
         placed.groupBy("part")
         .agg(F.sum("size").alias("total"))
         .select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     )
-    line = placed.join(before, "part").select("doc_id", "ids", F.col("size").alias("doc_tokens"), (F.col("before") + F.col("place")).alias("at"))
+    line = placed.join(F.broadcast(before), "part").select("doc_id", "ids", F.col("size").alias("doc_tokens"), (F.col("before") + F.col("place")).alias("at"))
 
     def piece(sequence):
         start = F.greatest(sequence * length - F.col("at"), F.lit(0))
