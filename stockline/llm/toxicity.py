@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -65,7 +66,7 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_documents: int = 12_000,
+    max_documents: int = 8_000,
     max_characters: int = 20_000,
     max_features: int = 20_000,
     steps: int = 300,
@@ -79,7 +80,8 @@ def fit(
     texts = docs.filter(F.length(text_col) <= max_characters).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The sample is small by construction, so the texts need no shuffle.
     sample = texts.join(F.broadcast(about(known, "id", max_documents)), "id").orderBy("id").toPandas()
-    documents = [[[*{f for w in words for f in features(w)}] for _, _, words in sentences(text)] for text in sample["text"]]
+    # Interned words: the same word takes memory once, however often it occurs.
+    documents = [[[*map(sys.intern, words)] for _, _, words in sentences(text)] for text in sample["text"]]
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         return ToxicityModel({}, -50.0)
@@ -89,14 +91,20 @@ def fit(
 
 def _telling(documents: list, labels: np.ndarray, most: int) -> dict[str, int]:
     """Numbered features that occur in clearly more of the toxic documents than of the others."""
-    seen = (Counter(), Counter())
+    occurring = lambda parts: {f for word in {w for part in parts for w in part} for f in features(word)}
+    bad, good = Counter(), Counter()
     for parts, label in zip(documents, labels):
-        seen[int(label)].update({f for part in parts for f in part})
+        if label:
+            bad.update(occurring(parts))
+    bad = {f: times for f, times in bad.items() if times >= 3}
+    for parts, label in zip(documents, labels):
+        if not label:
+            good.update(occurring(parts) & bad.keys())
     clean, toxic = (labels == 0).sum(), (labels == 1).sum()
     lift = {}
-    for feature, times in seen[1].items():
-        expected = (seen[0][feature] + 0.5) * toxic / clean
-        if times >= 3 and times > 2 * expected:
+    for feature, times in bad.items():
+        expected = (good[feature] + 0.5) * toxic / clean
+        if times > 2 * expected:
             lift[feature] = (times - expected) / math.sqrt(times + expected)
     return {f: i for i, f in enumerate(sorted(lift, key=lambda f: (-lift[f], f))[:most])}
 
@@ -104,7 +112,8 @@ def _telling(documents: list, labels: np.ndarray, most: int) -> dict[str, int]:
 def _train(documents: list, labels: np.ndarray, chosen: dict[str, int], steps: int) -> ToxicityModel:
     """Gradient ascent on the penalised likelihood of the labels, with a step size per weight."""
     owner = np.array([d for d, parts in enumerate(documents) for _ in parts], int)
-    row = [(s, chosen[f]) for s, part in enumerate(p for parts in documents for p in parts) for f in part if f in chosen]
+    parts = (part for document in documents for part in document)
+    row = [(s, i) for s, part in enumerate(parts) for i in {chosen[f] for word in part for f in features(word) if f in chosen}]
     sentence, feature = np.array(row, int).reshape(-1, 2).T
     weights, bias = np.zeros(len(chosen)), -4.0
     pace, bias_pace = np.full(len(chosen), 1e-8), 1e-8
