@@ -241,19 +241,24 @@ def approx_shortage_quantiles(lines: DataFrame, probabilities=(0.5, 0.9, 0.99),
 def stock_asof_due(ds: Dataset) -> DataFrame:
     """For each short line of an open order, the product's latest stock count at or before due.
 
-    The as-of lookup runs on the distinct (product, due instant) pairs: they
-    are equi-joined to the product's few stock rows, reduced to the latest
-    snapshot not after the due instant, and joined back to the lines.
+    Each product's counts and distinct due instants are put in order of time,
+    and the latest count is carried forward, so a long stock history costs one
+    sort rather than a pair for every count and due instant.
     """
     orders = ds["sales_orders"].where(is_open("status") & F.col("dueAt").isNotNull()).select("orderId", "dueAt")
     lines = ds["order_lines"].where(is_short()).select("orderLineId", "orderId", "productId")
     rows = lines.join(orders, "orderId")
     keys = rows.select("productId", "dueAt").where(F.col("productId").isNotNull()).distinct()
     stock = ds["inventory"].where(F.col("snapshotAt").isNotNull()).select("productId", "snapshotAt", "onHandQty")
-    cand = keys.join(stock, "productId").where(F.col("snapshotAt") <= F.col("dueAt"))
-    per_snapshot = cand.groupBy("productId", "dueAt", "snapshotAt").agg(F.sum("onHandQty").alias("__qty"))
-    latest = per_snapshot.groupBy("productId", "dueAt").agg(
-        F.max("snapshotAt").alias("snapshotAt"), F.max_by("__qty", "snapshotAt").cast("bigint").alias("onHandAtDue")
+    counts = stock.groupBy("productId", "snapshotAt").agg(F.sum("onHandQty").cast("bigint").alias("onHandAtDue"))
+    counts = counts.select("productId", F.col("snapshotAt").alias("__at"), F.struct("snapshotAt", "onHandAtDue").alias("__count"))
+    moments = counts.unionByName(keys.withColumnRenamed("dueAt", "__at"), allowMissingColumns=True)
+    # The default frame includes rows of the same instant, so a count taken at the due instant is seen.
+    so_far = F.last("__count", ignorenulls=True).over(W.partitionBy("productId").orderBy("__at"))
+    latest = (
+        moments.withColumn("__latest", so_far)
+        .where(F.col("__count").isNull())
+        .select("productId", F.col("__at").alias("dueAt"), "__latest.snapshotAt", "__latest.onHandAtDue")
     )
     return rows.join(latest, ["productId", "dueAt"], "left").select(
         "orderLineId", "orderId", "productId", "dueAt", "snapshotAt", "onHandAtDue"

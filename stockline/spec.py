@@ -113,8 +113,14 @@ RECEIPTS = TableSpec(
     ),
 )
 
+# Allocations counted again after the receipts feed was worked off.
+LINE_ALLOCATIONS = TableSpec("line_allocations", "orderLineId", (("orderLineId", "string"), ("allocatedQty", "bigint")))
+# Units per day that open orders are expected to ask of a product.
+DEMAND_RATES = TableSpec("demand_rates", "productId", (("productId", "string"), ("unitsPerDay", "bigint")))
+
 TABLES: dict[str, TableSpec] = {
-    t.name: t for t in (SUPPLIERS, PRODUCTS, INVENTORY, SALES_ORDERS, ORDER_LINES, RECEIPTS)
+    t.name: t
+    for t in (SUPPLIERS, PRODUCTS, INVENTORY, SALES_ORDERS, ORDER_LINES, RECEIPTS, LINE_ALLOCATIONS, DEMAND_RATES)
 }
 
 # The five tables that make up a published dataset, in publishing order.

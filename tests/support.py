@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-from stockline.spec import RAW_TABLES
+from stockline.spec import TABLES
 
 
 def _plain(v):
@@ -44,7 +44,7 @@ def rows_of_spark(df):
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
