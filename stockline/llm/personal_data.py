@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stockline.llm.spans import listed, matches, replaced
+from stockline.llm.spans import bound, listed, matches, replaced
 from stockline.session import stage
 
 # Possessive quantifiers and the look-behinds keep the search linear on long runs of one kind of character.
@@ -135,11 +135,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     words = stage(words.dropDuplicates(["_id"]), "words_to_hide")
     text = F.col(text_col)
     for column, label in (("_removed", ""), ("_general", "[WORD]")):
-        hidden = replaced(text, TERM, None, lambda value, c=column: F.array_contains(c, F.lower(value)), label)
-        text = F.when(F.size(column) > 0, hidden).otherwise(text)
+        listed_word = lambda value, c=column: F.array_contains(c, F.lower(value))
+        text = bound(text, lambda t: F.when(F.size(column) > 0, replaced(t, TERM, None, listed_word, label)).otherwise(t))
     for kind in ("email", "phone", "card", "ip"):
         pattern, where, valid = KINDS[kind]
-        text = replaced(text, pattern, where, valid, f"[{kind.upper()}]")
+        text = bound(text, lambda t: replaced(t, pattern, where, valid, f"[{kind.upper()}]"))
     return docs.join(words, docs[id_col] == words["_id"], "left").withColumn(text_col, text).select(*docs.columns)
 
 

@@ -58,6 +58,11 @@ def matches(text: Column, pattern: str, where: str | None = None, around: int =
     return F.when(text.rlike(where or pattern), found).otherwise(F.array().cast(MATCHES))
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` stands once in the plan however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
+
+
 def replaced(text: Column, pattern: str, where: str | None, valid, label: str) -> Column:
     """``text`` with the matches for which ``valid`` holds replaced by ``label``."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
