@@ -18,6 +18,7 @@ near copies thus costs work in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -122,9 +123,13 @@ def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
         large = stage(shared.filter(F.col("size") > small).drop("size"), "large_nodes")
         if large.isEmpty():
             break
-        for end in ("first", "last"):
-            large = large.join(tokens.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens")), end)
-        divided = stage(at.join(large, "path").join(tokens, "doc_id").mapInPandas(_divide, "path long, doc_id long, partner long"), "divided")
+        members = stage(at.join(large, "path"), "members")
+        ids = stage(members.select("doc_id").distinct(), "involved")
+        present = stage(by_id(tokens, ids), "tokens")
+        of = lambda end: present.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
+        ends = stage(large.join(of("first"), "first").join(of("last"), "last").select("path", "first_tokens", "last_tokens"), "ends")
+        divided = stage(members.join(present, "doc_id").join(ends, "path").mapInPandas(_divide, "path long, doc_id long, partner long"), "divided")
+        unstage(large, members, ids, present, ends)
         pair = (F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
         found.append(stage(divided.filter("partner is not null").select(*pair).distinct(), "pairs"))
         unstage(at, shared)
@@ -138,19 +143,20 @@ def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that agree in at least six tenths of their minwise tokens.
+    """The pairs that agree in at least six tenths of their minwise tokens, and in what share (``alike``).
 
     A similarity of 0.8 falls below that by chance about once in 30,000 pairs.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[(_matrix(batch["a_tokens"]) == _matrix(batch["b_tokens"])).mean(axis=1) >= 0.6, ["a", "b"]]
+            alike = (_matrix(batch["a_tokens"]) == _matrix(batch["b_tokens"])).mean(axis=1)
+            yield batch[["a", "b"]].assign(alike=alike)[alike >= 0.6]
 
     met = _ids(pairs)
     tokens = stage(by_id(sets.select("doc_id", "tokens"), met), "tokens")
     of = lambda end: tokens.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-    likely = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "likely")
+    likely = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long, alike double"), "likely")
     unstage(met, tokens)
     return likely
 
@@ -162,23 +168,39 @@ def _ids(pairs: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = lru_cache(64)(lambda text: shingle_set(text, words))
         for batch in batches:
-            sets = zip(batch["a_set"], batch["b_set"])
-            yield batch.loc[[similar(np.frombuffer(a, "uint64"), np.frombuffer(b, "uint64"), percent) for a, b in sets], ["a", "b"]]
+            texts = zip(batch["a_text"], batch["b_text"])
+            yield batch.loc[[similar(shingles(a), shingles(b), percent) for a, b in texts], ["a", "b"]]
 
+    # Texts take less room than their sets of hashes.
     involved = _ids(pairs)
-    sets = stage(by_id(docs, involved).mapInPandas(shingle, "doc_id long, shingles binary"), "sets")
-    of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
+    texts = stage(by_id(docs, involved), "texts")
+    of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
     links = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "links")
-    unstage(involved, sets)
+    unstage(involved, texts)
     return links
 
 
+def _groups(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, component`` of the documents that similar pairs connect.
+
+    Every document is first compared with the likeliest of its partners. Of the
+    other pairs, only those between different groups can still change a group,
+    so only they are compared.
+    """
+    best = stage(pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b"), "best_pairs")
+    links = _confirmed(best, docs, words, percent)
+    groups = connected_components(links)
+    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+    others = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
+    others = stage(others.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(apart).select("a", "b"), "other_pairs")
+    more = _confirmed(others, docs, words, percent)
+    return connected_components(links.union(more))
+
+
 def near_copies(
     docs: DataFrame,
     words: int = 5,
@@ -208,7 +230,7 @@ def near_copies(
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
     pairs = _likely(_candidates(distinct, trees, small), distinct)
-    groups = connected_components(_confirmed(pairs, texts, words, percent))
+    groups = _groups(pairs, texts, words, percent)
     component = F.coalesce("component", "same", "doc_id")
     return members.join(groups, members["same"] == groups["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

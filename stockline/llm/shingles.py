@@ -70,6 +70,6 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether the sets' intersection is at least ``percent`` of their union, exactly."""
+    """Whether the sets' intersection is at least ``percent`` of their union, exactly; empty sets are like none."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
+    return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
