@@ -12,13 +12,14 @@ the full sets.
 Documents with equal sets are joined beforehand. At a node that stays large,
 documents are compared with its first and last document instead of with each
 other; those not almost equal to the first go on to nodes further below. A large group of
-near copies thus costs work in proportion to its size.
+near copies thus costs work in proportion to its size. Documents that this leaves
+outside the first document's group are then compared with all members near it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ from stockline.session import stage, unstage
 #: Levels of the tree that are walked before nodes are looked at again.
 LEVELS = 3
 
+#: Documents whose tokens are compared with each other at once.
+BLOCK = 256
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -92,7 +96,12 @@ def _first_nodes(trees: int):
 
 
 def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """At large nodes: candidates to confirm, and the nodes below for documents not almost equal to the first."""
+    """At large nodes: candidates to confirm, and the nodes below for documents not almost equal to the first.
+
+    Rows with ``to_first`` list the documents near the first. Those that agree
+    with it in less than half of their tokens agree in less than 0.6 with all
+    that are almost equal to it.
+    """
     for batch in batches:
         own, first, last = (_matrix(batch[c]) for c in ("tokens", "first_tokens", "last_tokens"))
         to_first, to_last = (own == first).mean(axis=1), (own == last).mean(axis=1)
@@ -103,17 +112,22 @@ def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ]
         )
         near = near[near["doc_id"] != near["partner"]].drop_duplicates()
-        yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "partner": near["partner"]})
+        yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "partner": near["partner"], "to_first": None})
+        close = (to_first >= 0.5) & (batch["doc_id"] != batch["first"]).to_numpy()
+        yield pd.DataFrame({"path": None, "doc_id": batch["doc_id"], "partner": batch["first"], "to_first": to_first})[close]
         unlike = to_first < 0.9
         paths, row = descend(batch["path"].to_numpy("int64").view("uint64")[unlike], own[unlike])
-        yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[unlike][row], "partner": None})
+        yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[unlike][row], "partner": None, "to_first": None})
+
 
+def _candidates(sets: DataFrame, trees: int, small: int) -> tuple[DataFrame, DataFrame | None]:
+    """Distinct pairs ``a < b`` of documents that meet in the trees, and who is near the first of large nodes.
 
-def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of documents that meet in the trees."""
+    The latter has ``first, doc_id, to_first``; it is missing if no node is large.
+    """
     tokens = sets.select("doc_id", "tokens")
     at = stage(tokens.mapInPandas(_first_nodes(trees), "path long, doc_id long"), "nodes")
-    found = []
+    found, around = [], []
     while True:
         sizes = at.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         shared = stage(sizes.filter("first < last"), "shared_nodes")
@@ -127,19 +141,55 @@ def _candidates(sets: DataFrame, trees: int, small: int) -> DataFrame:
         ids = stage(members.select("doc_id").distinct(), "involved")
         present = stage(by_id(tokens, ids), "tokens")
         of = lambda end: present.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-        ends = stage(large.join(of("first"), "first").join(of("last"), "last").select("path", "first_tokens", "last_tokens"), "ends")
-        divided = stage(members.join(present, "doc_id").join(ends, "path").mapInPandas(_divide, "path long, doc_id long, partner long"), "divided")
+        ends = stage(large.join(of("first"), "first").join(of("last"), "last").select("path", "first", "last", "first_tokens", "last_tokens"), "ends")
+        divided = stage(members.select("path", "doc_id").join(present, "doc_id").join(ends, "path").mapInPandas(_divide, "path long, doc_id long, partner long, to_first double"), "divided")
         unstage(large, members, ids, present, ends)
         pair = (F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
-        found.append(stage(divided.filter("partner is not null").select(*pair).distinct(), "pairs"))
+        found.append(stage(divided.filter("partner is not null and to_first is null").select(*pair).distinct(), "pairs"))
+        around.append(stage(divided.filter("to_first is not null").select(F.col("partner").alias("first"), "doc_id", "to_first").distinct(), "around"))
         unstage(at, shared)
         at = divided.filter("path is not null").select("path", "doc_id")
         at = stage(at, "nodes")
         unstage(divided)
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return stage(pairs.distinct(), "candidates")
+    return stage(reduce(DataFrame.union, found).distinct(), "candidates"), stage(reduce(DataFrame.union, around).distinct(), "around") if around else None
+
+
+def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples():
+            ids, group, left, tokens = np.array(row.ids), np.array(row.groups), np.array(row.left), _matrix(row.tokens)
+            for doc_id, own_group, own_left, own in zip(row.out_ids, row.out_groups, row.out_left, _matrix(row.out_tokens)):
+                alike = (tokens == own).mean(axis=1)
+                # Two documents that both went on to the nodes below meet there.
+                new = (alike >= 0.6) & (group != own_group) & (left | own_left)
+                yield pd.DataFrame({"a": ids[new], "b": doc_id, "alike": alike[new]})
+
+
+def _outside(around: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Likely pairs ``a, b, alike`` that large nodes left out and that can still change a group.
+
+    ``b`` is near the first document of a node but not in its group, ``a`` is
+    any other document near that one. Both are packed into blocks, and each
+    block of ``a`` is a key of its own, so that a large group is spread evenly.
+    """
+    of = lambda column, name: groups.select(F.col("id").alias(column), F.col("component").alias(name))
+    known = around.join(of("doc_id", "group"), "doc_id", "left").join(of("first", "main"), "first", "left")
+    known = stage(known.select("first", "doc_id", (F.col("to_first") >= 0.9).alias("left"), F.coalesce("group", "doc_id").alias("group"), F.coalesce("main", "first").alias("main")), "around")
+    outside = known.filter("group != main")
+    sizes = known.groupBy("first").agg(F.count("*").alias("size"), F.count_if(F.col("group") != F.col("main")).alias("out_size")).filter("out_size > 0")
+    sizes = stage(sizes, "sizes")
+    tokens = sets.select("doc_id", "tokens")
+
+    def blocks(rows: DataFrame, size: str, prefix: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK)).alias(f"{prefix}block")
+        packed = rows.join(sizes, "first").join(tokens, "doc_id").groupBy("first", block).agg(F.collect_list(F.struct("doc_id", "group", "left", "tokens")).alias("docs"), F.first("size").alias("size"))
+        fields = {"doc_id": "ids", "group": "groups", "left": "left", "tokens": "tokens"}
+        return packed.select("first", f"{prefix}block", "size", *(F.col(f"docs.{field}").alias(prefix + name) for field, name in fields.items()))
+
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK) - 1)).alias("block")
+    out = blocks(outside, "out_size", "out_").select("first", every, "out_ids", "out_groups", "out_left", "out_tokens")
+    pairs = blocks(known, "size", "").drop("size").join(out, ["first", "block"]).mapInPandas(_compare_blocks, "a long, b long, alike double")
+    return stage(pairs.distinct(), "outside")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,8 +233,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return links
 
 
-def _groups(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, component`` of the documents that similar pairs connect.
+def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Similar pairs that connect the same documents as all similar ones of ``pairs`` and the ``known`` links.
 
     Every document is first compared with the likeliest of its partners. Of the
     other pairs, only those between different groups can still change a group,
@@ -192,13 +242,13 @@ def _groups(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     """
     best = stage(pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b"), "best_pairs")
     links = _confirmed(best, docs, words, percent)
+    links = links if known is None else links.union(known)
     groups = connected_components(links)
     of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
     apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
     others = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
     others = stage(others.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(apart).select("a", "b"), "other_pairs")
-    more = _confirmed(others, docs, words, percent)
-    return connected_components(links.union(more))
+    return links.union(_confirmed(others, docs, words, percent))
 
 
 def near_copies(
@@ -229,8 +279,13 @@ def near_copies(
     unstage(sketched, equal)
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
-    pairs = _likely(_candidates(distinct, trees, small), distinct)
-    groups = _groups(pairs, texts, words, percent)
+    candidates, around = _candidates(distinct, trees, small)
+    links = _links(_likely(candidates, distinct), texts, words, percent)
+    groups = connected_components(links)
+    if around is not None:
+        outside = _outside(around, groups, distinct)
+        if not outside.isEmpty():
+            groups = connected_components(_links(outside, texts, words, percent, links))
     component = F.coalesce("component", "same", "doc_id")
     return members.join(groups, members["same"] == groups["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
