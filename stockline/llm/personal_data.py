@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment card numbers and phone
 numbers. A text can still identify someone after these are gone, if words
-remain that occur (almost) only beside one such value. How much a word tells
-is estimated from the whole corpus: of all its occurrences, the share beside
-the value is the probability of guessing the value from the word, and its
+remain that occur (almost) only together with one such value. How much a word tells
+is estimated from the whole corpus: of all documents with the word, the share that has
+the value too is the probability of guessing the value from the word, and its
 negative logarithm the bits of uncertainty that the word leaves. Words that
 leave next to none are removed, words that leave little are generalised.
 """
@@ -21,8 +21,8 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A word between white space, with at most one punctuation mark after it.
-TERM = r"(?<=\s)\p{L}{4,}+(?=[,.;:!?]?\s)"
+#: A run of letters and digits with at least one letter, except the labels that replace values.
+TERM = r"(?<![\p{L}\p{M}\p{N}])(?!(?<=\[)(?:EMAIL|PHONE|CARD|IP)\])(?=[\p{M}\p{N}]*+\p{L})[\p{L}\p{M}\p{N}]++"
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -51,73 +51,77 @@ KINDS = {
 }
 
 
-def find_personal_data(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    around: int = 60,
-    support: int = 3,
-    generalise_bits: float = 1.0,
-    remove_bits: float = 0.15,
-) -> DataFrame:
+def _values(text: Column) -> Column:
+    """The valid matches of all patterns: ``rank, start, end, kind, value``."""
+
+    def spans(rank: int, kind: str) -> Column:
+        pattern, where, valid = KINDS[kind]
+        fields = lambda m: F.struct(F.lit(rank).alias("rank"), m["start"].alias("start"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
+        return F.transform(F.filter(matches(text, pattern, where), lambda m: valid(m["value"])), fields)
+
+    return F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS)))
+
+
+def _labelled(text: Column) -> Column:
+    """``text`` with the values replaced by labels."""
+    for kind in ("email", "phone", "card", "ip"):
+        pattern, where, valid = KINDS[kind]
+        text = bound(text, lambda t: replaced(t, pattern, where, valid, f"[{kind.upper()}]"))
+    return text
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, base, telling``.
 
-    ``base`` holds the values that the patterns find, ``telling`` the words
-    within ``around`` characters of a value that reveal it: seen beside it at
-    least ``support`` times, and leaving at most ``remove_bits`` (kind
-    ``removed``) or ``generalise_bits`` (``general``) of uncertainty about it.
-    Both are arrays of ``rank, start, end, kind, value``, sorted, where
-    positions count characters and ends are exclusive.
+    ``base`` holds the values that the patterns find, ``telling`` every place of
+    a word that reveals one of them, of kind ``removed`` or ``general``. Both
+    are arrays of ``rank, start, end, kind, value``, where positions count
+    characters and ends are exclusive. ``limits`` are those of ``telling_words``.
 
     Null and empty texts have neither. Rows that repeat an ID share their
     telling words. Other columns are ignored.
     """
+    words = telling_words(docs, id_col, text_col, **limits)
     text = F.coalesce(F.col(text_col), F.lit(""))
 
-    def spans(rank: int, kind: str) -> Column:
-        pattern, where, valid = KINDS[kind]
-        fields = lambda m: F.struct(F.lit(rank).alias("rank"), *(m[c].alias(c) for c in ("start", "end")), F.lit(kind).alias("kind"), *(m[c].alias(c) for c in ("value", "before", "after")))
-        return F.transform(F.filter(matches(text, pattern, where, around), lambda m: valid(m["value"])), fields)
+    def places(base: Column) -> Column:
+        outside = lambda m: ~F.exists(base, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+        kind = lambda m: F.when(F.array_contains("_removed", F.lower(m["value"])), "removed").when(F.array_contains("_general", F.lower(m["value"])), "general")
+        fields = lambda m: F.struct(F.lit(len(KINDS)).alias("rank"), m["start"].alias("start"), m["end"].alias("end"), kind(m).alias("kind"), F.lower(m["value"]).alias("value"))
+        return F.filter(F.transform(matches(text, TERM), fields), lambda m: m["kind"].isNotNull() & outside(m))
 
-    scanned = stage(docs.select(F.col(id_col).alias("doc_id"), F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS))).alias("base")), "personal_data")
-    telling = _telling_words(scanned, docs.select(text.alias("text")), support, generalise_bits, remove_bits)
-    by_doc = telling.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("rank", "start", "end", "kind", "value"))).alias("telling"))
-    base = F.transform("base", lambda s: F.struct(*(s[c].alias(c) for c in ("rank", "start", "end", "kind", "value"))))
     none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,kind:string,value:string>>")
-    return scanned.select("doc_id", base.alias("base")).join(stage(by_doc, "telling_words"), "doc_id", "left").withColumn("telling", F.coalesce("telling", none))
+    telling = lambda base: F.when(F.col("_id").isNotNull(), places(base)).otherwise(none)
+    found = bound(_values(text), lambda base: F.struct(base.alias("base"), telling(base).alias("telling")))
+    joined = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)).join(words, F.col("doc_id") == F.col("_id"), "left")
+    return joined.select("doc_id", found.alias("found")).select("doc_id", "found.base", "found.telling")
 
 
-def _telling_words(scanned: DataFrame, texts: DataFrame, support: int, generalise_bits: float, remove_bits: float) -> DataFrame:
-    """The places of words that reveal a value beside them."""
-    beside = scanned.select("doc_id", F.inline("base")).select(
-        "doc_id",
-        F.xxhash64("kind", F.lower("value")).alias("entity"),
-        F.explode(
-            F.concat(
-                _moved(matches(F.col("before"), TERM), F.col("start") - F.length("before")),
-                _moved(matches(F.col("after"), TERM), F.col("end")),
-            )
-        ).alias("word"),
-    )
-    beside = stage(beside.select("doc_id", "entity", "word.*"), "beside")
-    pairs = stage(beside.groupBy("entity", "value").agg(F.count("*").alias("together")).filter(F.col("together") >= support), "pairs")
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("value"))
-    counts = words.groupBy("value").agg(F.count("*").alias("times"))
-    bits = F.log2(F.greatest(F.col("times") / F.col("together"), F.lit(1.0)))
-    revealing = stage(pairs.join(counts, "value").withColumn("bits", bits).filter(F.col("bits") <= generalise_bits).select("entity", "value", "bits"), "revealing")
-    removed = F.col("bits") <= remove_bits
-    return beside.join(revealing, ["entity", "value"]).select(
-        "doc_id",
-        F.lit(len(KINDS)).alias("rank"),
-        "start",
-        "end",
-        F.when(removed, "removed").otherwise("general").alias("kind"),
-        "value",
-    )
-
+def telling_words(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = 3, generalise_bits: float = 1.0, remove_bits: float = 0.15
+) -> DataFrame:
+    """The words that reveal a value of their document: ``_id, _removed, _general``, for documents with any.
 
-def _moved(found: Column, by: Column) -> Column:
-    return F.transform(found, lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), F.lower(m["value"]).alias("value")))
+    A word reveals a value if at least ``support`` documents have both, and if
+    it leaves at most ``remove_bits`` (``_removed``) or ``generalise_bits``
+    (``_general``) of uncertainty about it.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    distinct = F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(_labelled(text), F.lit(TERM), F.lit(0))), F.lower))
+    entities = F.array_distinct(F.transform(_values(text), lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    seen = bound(entities, lambda e: F.struct(e.alias("entities"), F.when(F.size(e) > 0, distinct).alias("words")))
+    seen = stage(docs.select(F.col(id_col).alias("_id"), seen.alias("seen")).select("_id", "seen.*"), "personal_data")
+    valued = seen.select("_id", F.explode("entities").alias("entity"), "words")
+    frequent = stage(valued.groupBy("entity").count().filter(F.col("count") >= support).select("entity"), "frequent_values")
+    pairs = valued.join(frequent, "entity").select("entity", F.explode("words").alias("value"))
+    pairs = stage(pairs.groupBy("entity", "value").agg(F.count("*").alias("together")).filter(F.col("together") >= support), "pairs")
+    times = docs.select(F.explode(distinct).alias("value")).groupBy("value").agg(F.count("*").alias("times"))
+    bits = F.log2(F.col("times") / F.col("together"))
+    revealing = pairs.join(times, "value").withColumn("bits", bits).filter(F.col("bits") <= generalise_bits)
+    removed = F.col("bits") <= remove_bits
+    revealing = revealing.groupBy("entity").agg(F.collect_list(F.when(removed, F.col("value"))).alias("removed"), F.collect_list(F.when(~removed, F.col("value"))).alias("general"))
+    union = lambda column: F.array_distinct(F.flatten(F.collect_list(column))).alias(f"_{column}")
+    return stage(valued.select("_id", "entity").join(stage(revealing, "revealing"), "entity").groupBy("_id").agg(union("removed"), union("general")), "telling_words")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
@@ -127,19 +131,13 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     and IP addresses. Words that reveal a value of their document are cut to
     ``[WORD]``, or taken out, wherever they occur in that document. Texts without
     either stay as they are, null included. ``limits`` are those of
-    ``find_personal_data``.
+    ``telling_words``.
     """
-    found = find_personal_data(docs, id_col, text_col, **limits)
-    of_kind = lambda kind: F.transform(F.filter("telling", lambda s: s["kind"] == kind), lambda s: s["value"])
-    words = found.filter(F.size("telling") > 0).select(F.col("doc_id").alias("_id"), of_kind("removed").alias("_removed"), of_kind("general").alias("_general"))
-    words = stage(words.dropDuplicates(["_id"]), "words_to_hide")
-    text = F.col(text_col)
+    words = telling_words(docs, id_col, text_col, **limits)
+    text = _labelled(F.col(text_col))
     for column, label in (("_removed", ""), ("_general", "[WORD]")):
         listed_word = lambda value, c=column: F.array_contains(c, F.lower(value))
         text = bound(text, lambda t: F.when(F.size(column) > 0, replaced(t, TERM, None, listed_word, label)).otherwise(t))
-    for kind in ("email", "phone", "card", "ip"):
-        pattern, where, valid = KINDS[kind]
-        text = bound(text, lambda t: replaced(t, pattern, where, valid, f"[{kind.upper()}]"))
     return docs.join(words, docs[id_col] == words["_id"], "left").withColumn(text_col, text).select(*docs.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, functions as F
 #: Arrays are added up in blocks of this size, so the work stays in proportion to their length.
 BLOCK = 256
 
-MATCHES = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
+MATCHES = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
 def running_total(lengths: Column) -> Column:
@@ -32,11 +32,10 @@ def running_total(lengths: Column) -> Column:
     return F.when(F.size(lengths) > 0, F.flatten(sums)).otherwise(F.array().cast("array<bigint>"))
 
 
-def matches(text: Column, pattern: str, where: str | None = None, around: int = 0) -> Column:
-    """All matches of a Java pattern, leftmost first: ``start, end, value, before, after``.
+def matches(text: Column, pattern: str, where: str | None = None) -> Column:
+    """All matches of a Java pattern, leftmost first: ``start, end, value``.
 
-    ``start`` and ``end`` (exclusive) count characters. ``before`` and ``after``
-    are up to ``around`` characters beside a match, as far as the next match. ``where`` is a cheaper
+    ``start`` and ``end`` (exclusive) count characters. ``where`` is a cheaper
     pattern that every text with a relevant match contains; texts without it
     are not searched. The pattern must not match the empty text.
     """
@@ -44,17 +43,13 @@ def matches(text: Column, pattern: str, where: str | None = None, around: int =
     gaps = F.split(text, pattern, -1)
     steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: (F.length(gap) + F.length(value)).cast("long"))
     found = F.transform(
-        F.arrays_zip(running_total(steps).alias("end"), values.alias("value"), gaps.alias("gap"), F.slice(gaps, F.lit(2), F.size(values)).alias("next")),
+        F.arrays_zip(running_total(steps).alias("end"), values.alias("value")),
         lambda m: F.struct(
             (m["end"] - F.length(m["value"])).alias("start"),
             m["end"].alias("end"),
             m["value"].alias("value"),
-            F.right(m["gap"], F.lit(around)).alias("before"),
-            F.left(m["next"], F.lit(around)).alias("after"),
         ),
     )
-    # There is one gap more than there are matches.
-    found = F.slice(found, F.lit(1), F.size(values))
     return F.when(text.rlike(where or pattern), found).otherwise(F.array().cast(MATCHES))
 
 
