@@ -1,7 +1,7 @@
 """Finding secrets in texts: by their form, and by their randomness.
 
 Three patterns find assigned credentials, access keys and hexadecimal keys.
-Beyond them, long tokens in a hexadecimal, base-32 or base-64 alphabet are put
+Beyond them, long tokens in a hexadecimal, base-32, base-36 or base-64 alphabet are put
 to a battery of tests that random keys pass and names, paths and counters
 fail: chi-squared uniformity over the alphabet, the number of runs above and
 below its middle, and the correlation of neighbouring characters.
@@ -24,12 +24,17 @@ from stockline.session import stage
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Tokens of 20 characters and more that hold a digit; a run is only tried from its beginning.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Tokens of 20 characters and more; a run is only tried from its beginning. Signs belong to a token only
+#: if it has small and capital letters, else they part it from its name. So does ``=``, except at the end.
+TOKEN = (
+    r"(?:(?<![A-Za-z0-9+/_-])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}+"
+    r"|(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+)(?:={1,6}+(?![A-Za-z0-9+/_-]))?"
+)
 
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 
@@ -48,6 +53,7 @@ def encoding(token: Column) -> Column:
     return (
         F.when(token.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$") & token.rlike("[A-Fa-f]"), "hex")
         .when(token.rlike("^[A-Z2-7]+=*$") & token.rlike("[A-Z]"), "base32")
+        .when(token.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)=*$") & token.rlike("[A-Za-z]") & token.rlike("[0-9]"), "base36")
         .when(token.rlike("[a-z]") & token.rlike("[A-Z]"), "base64")
     )
 
@@ -59,7 +65,7 @@ def randomness(token: Column) -> Column:
     """
     kind = encoding(token)
     plain = F.regexp_replace(F.translate(token, "-_", "+/"), "=", "")
-    written = F.when(kind == "hex", F.lower(plain)).otherwise(plain)
+    written = F.when(kind.isin("hex", "base36"), F.lower(plain)).otherwise(plain)
     alphabet = F.element_at(F.create_map(*(F.lit(x) for pair in ALPHABETS.items() for x in pair)), kind)
     facts = F.struct(F.length(alphabet).alias("k"), F.transform(F.split(written, ""), lambda c: F.position(c, alphabet)).alias("at"))
 
