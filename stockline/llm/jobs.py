@@ -12,7 +12,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockline.llm import byte_bpe, byte_level, exact_dedup, language, metric_search, near_dedup, packing, personal_data, secret_scan, toxicity
+from stockline.llm import (
+    byte_bpe,
+    byte_level,
+    exact_dedup,
+    language,
+    lexical_search,
+    metric_search,
+    near_dedup,
+    packing,
+    personal_data,
+    phrases,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +104,18 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of documents that share four fifths of their two-word shingles, for every document."""
     return near_dedup.near_copies(_table(spark, data_dir, "documents"), words=2)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity fingerprint of every document and the group of documents whose fingerprints nearly agree."""
+    return simhash.near_copies(_table(spark, data_dir, "documents"))
+
+
+def typical_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

@@ -6,38 +6,17 @@ import hashlib
 
 import numpy as np
 
-_random = np.random.Generator(np.random.PCG64(20240611))
-#: A random value per byte; capital letters A to Z share that of the small ones.
-_VALUES = _random.integers(1, 2**64, 256, dtype="uint64", endpoint=False)
-_VALUES[0x41:0x5B] = _VALUES[0x61:0x7B]
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_BASE, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-TOKENS = 64
-_FACTORS = _random.integers(0, 2**63, TOKENS, dtype="uint64") * np.uint64(2) + np.uint64(1)
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, "uint64")
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out)
+from stockline.llm.words import byte_set, find_words, mix
 
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
+_SPACE = byte_set([0x20, *range(0x09, 0x0E)])
+_PLACE = np.uint64(0xD6E8FEB86659FD93)
+TOKENS = 64
+_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, TOKENS, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word; words are what stands between ASCII white space."""
-    data = np.frombuffer(text.encode(), "uint8")
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype("int8")))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, "uint64")
-    np.cumsum(_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return _mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype("uint64"))
+    return find_words(np.frombuffer(text.encode(), "uint8"), _SPACE)[2]
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -54,7 +33,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     runs = np.full(count, width, "uint64")
     for i in range(width):
         runs = runs * _PLACE + hashes[i : i + count]
-    return np.unique(_mix(runs))
+    return np.unique(mix(runs))
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
@@ -66,7 +45,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     first = np.full(TOKENS, np.iinfo("uint64").max, "uint64")
     for i in range(0, len(shingles), 2048):
         np.minimum(first, (shingles[i : i + 2048, None] * _FACTORS).min(axis=0), out=first)
-    return (_mix(first) >> np.uint64(32)).astype("uint32")
+    return (mix(first) >> np.uint64(32)).astype("uint32")
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
