@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockline.llm.words import byte_set, mix, portions, words_of
-from stockline.session import stage, unstage
+from stockline.session import stage
 
 #: What ends a piece of text, and what stands between its words.
 ENDS = byte_set([*b".,;:!?", *range(0x0A, 0x0E)])
@@ -84,11 +84,14 @@ class Summary:
 
 
 def _summarised(longest: int, partition_bits: int):
-    """Counts of hashed runs: per hash partition the keys that occurred once, the others, and their counts."""
+    """Counts of hashed runs: per hash partition the keys that occurred once, the others, and their counts.
+
+    The number of runs comes in a row of its own, so that it can be read before all keys.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in portions(batch["text"], 4_000_000):
+            for part in portions(batch["text"]):
                 runs = Runs(batch["text"][part], batch["lang"][part], longest)
                 keys, counts = np.unique(runs.hash >> np.uint64(32 - partition_bits), return_counts=True)
                 owner = keys >> np.uint64(32)
@@ -96,14 +99,18 @@ def _summarised(longest: int, partition_bits: int):
                 rows = []
                 for a, b in zip(cuts, [*cuts[1:], len(keys)]):
                     once, own = counts[a:b] == 1, keys[a:b].astype("uint32")
-                    rows.append((int(owner[a]), int(counts[a:b].sum()), own[once].tobytes(), own[~once].tobytes(), counts[a:b][~once].astype("uint32").tobytes()))
-                yield pd.DataFrame(rows, columns=["part", "mass", "once", "often", "times"])
+                    rows.append((int(owner[a]), int(counts[a:b].sum()), None, None, None))
+                    rows.append((int(owner[a]), None, own[once].tobytes(), own[~once].tobytes(), counts[a:b][~once].astype("uint32").tobytes()))
+                yield pd.DataFrame(rows, columns=["part", "mass", "once", "often", "times"]).astype({"mass": "Int64"})
 
     return count
 
 
-def _survivors(masses: dict[int, int], least: int, slice_bits: int):
-    """The bits of each hash partition, set at the places of runs that may be frequent; rows come sorted by ``part``."""
+def _survivors(least: int, slice_bits: int):
+    """The bits of each hash partition, set at the places of runs that may be frequent.
+
+    Rows come sorted by ``part``, those with a ``mass`` first.
+    """
 
     def marked(part: int, summary: Summary) -> pd.DataFrame:
         bits = np.zeros(1 << slice_bits, bool)
@@ -111,13 +118,17 @@ def _survivors(masses: dict[int, int], least: int, slice_bits: int):
         return pd.DataFrame({"part": [part], "bits": [np.packbits(bits).tobytes()]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = summary = None
+        part, mass, summary = None, 0, None
         for batch in batches:
             for row in batch.itertuples():
                 if row.part != part:
                     if summary:
                         yield marked(part, summary)
-                    part, summary = row.part, Summary(masses[row.part] // least + 1)
+                    part, mass, summary = row.part, 0, None
+                if row.once is None:
+                    mass += int(row.mass)
+                    continue
+                summary = summary or Summary(mass // least + 1)
                 once, often = np.frombuffer(row.once, "uint32"), np.frombuffer(row.often, "uint32")
                 counts = np.concatenate([np.ones(len(once), "int64"), np.frombuffer(row.times, "uint32").astype("int64")])
                 summary.merge(np.concatenate([once, often]), counts)
@@ -133,7 +144,7 @@ def _counted(longest: int, partition_bits: int, slice_bits: int, table):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.frombuffer(table.value, "uint8")
         for batch in batches:
-            for part in portions(batch["text"], 4_000_000):
+            for part in portions(batch["text"]):
                 langs = batch["lang"][part].to_numpy()
                 runs = Runs(batch["text"][part], batch["lang"][part], longest)
                 place = runs.hash >> np.uint64(64 - partition_bits - slice_bits)
@@ -163,14 +174,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, partition
     ``table_bits`` bits, which go to all executors; both change the work, not the result.
     """
     spark = docs.sparkSession
-    summed = stage(docs.mapInPandas(_summarised(longest, partition_bits), "part int, mass long, once binary, often binary, times binary"), "summaries")
-    masses = dict(summed.groupBy("part").agg(F.sum("mass")).collect())
+    summed = docs.mapInPandas(_summarised(longest, partition_bits), "part int, mass long, once binary, often binary, times binary")
     slice_bits = table_bits - partition_bits
-    merged = summed.repartition("part").sortWithinPartitions("part").mapInPandas(_survivors(masses, least, slice_bits), "part int, bits binary")
+    sorted_ = summed.repartition("part").sortWithinPartitions("part", F.isnull("mass"))
     table = np.zeros((1 << partition_bits, (1 << slice_bits) // 8), "uint8")
-    for row in merged.toLocalIterator():
+    # As large as the table, however many runs there are.
+    for row in sorted_.mapInPandas(_survivors(least, slice_bits), "part int, bits binary").collect():
         table[row.part] = np.frombuffer(row.bits, "uint8")
-    unstage(summed)
     shared = spark.sparkContext.broadcast(table.tobytes())
     counts = docs.mapInPandas(_counted(longest, partition_bits, slice_bits, shared), "lang string, phrase string, size int, times long")
     total = counts.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
