@@ -69,9 +69,19 @@ class Summary:
     def __init__(self, capacity: int) -> None:
         self.capacity, self.missed = capacity, 0
         self.keys, self.counts = np.zeros(0, "uint32"), np.zeros(0, "int64")
-
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        keys, counts = _summed(np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts]))
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Take in counts; they are merged once they outnumber the capacity, so the work stays in proportion to them."""
+        self.waiting.append((keys, counts))
+        self.size += len(keys)
+        if self.size > 4 * self.capacity:
+            self.merge()
+
+    def merge(self) -> None:
+        keys, counts = _summed(*(np.concatenate(parts) for parts in zip((self.keys, self.counts), *self.waiting)))
+        self.waiting, self.size = [], 0
         if len(keys) > self.capacity:
             surplus = np.partition(counts, len(counts) - self.capacity - 1)[len(counts) - self.capacity - 1]
             keys, counts = keys[counts > surplus], counts[counts > surplus] - surplus
@@ -80,6 +90,7 @@ class Summary:
 
     def frequent(self, least: int) -> np.ndarray:
         """All keys that may have occurred ``least`` times or more."""
+        self.merge()
         return self.keys[self.counts + self.missed >= least]
 
 
@@ -131,7 +142,7 @@ def _survivors(least: int, slice_bits: int):
                 summary = summary or Summary(mass // least + 1)
                 once, often = np.frombuffer(row.once, "uint32"), np.frombuffer(row.often, "uint32")
                 counts = np.concatenate([np.ones(len(once), "int64"), np.frombuffer(row.times, "uint32").astype("int64")])
-                summary.merge(np.concatenate([once, often]), counts)
+                summary.add(np.concatenate([once, often]), counts)
         if summary:
             yield marked(part, summary)
 
@@ -232,5 +243,5 @@ def collocations(
     exact = F.expr(f"cast(1000 * cast(a as {WHOLE}) * n as {WHOLE}) div cast(cast(l as {WHOLE}) * r as {WHOLE})")
     weakest = rated.withColumn("score", exact).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -147,6 +147,6 @@ def test_summaries_keep_every_frequent_key():
     summary = phrases.Summary(len(keys) // 25 + 1)
     for i in range(0, len(keys), 500):
         part = Counter(keys[i : i + 500])
-        summary.merge(phrases.np.array([*part], "uint32"), phrases.np.array([*part.values()], "int64"))
-    assert summary.missed < 25 and len(summary.keys) <= summary.capacity
+        summary.add(phrases.np.array([*part], "uint32"), phrases.np.array([*part.values()], "int64"))
     assert set(range(40)) <= set(summary.frequent(25).tolist())
+    assert summary.missed < 25 and len(summary.keys) <= summary.capacity
