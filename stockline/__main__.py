@@ -13,9 +13,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from stockline.plans import allocation, graph, merges, publishing, quality, reports, streams
+from stockline.plans import allocation, cleaning, graph, guards, merges, publishing, quality, reports, sharing, stock, streams
 
-JOB_MODULES = (reports, quality, allocation, graph, publishing, merges, streams)
+JOB_MODULES = (reports, quality, allocation, graph, publishing, merges, sharing, stock, streams, cleaning, guards)
 
 
 def find_job(name: str):

@@ -25,3 +25,20 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
     local = F.col("__id").bitwiseAND(F.lit(2**33 - 1)) + 1
     return placed.join(offsets, "__part").withColumn(name, (F.col("__offset") + local).cast("bigint")).drop("__part", "__id", "__offset")
+
+
+def running_total(df: DataFrame, group: str, order: list[Column], value: str, name: str = "total", partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same ``group`` up to and including each row.
+
+    Rows are range-partitioned by group and order and written once, so that a
+    group of any size is spread over tasks; sums run within each part, and a
+    part starts from the total of the group's parts before it. ``group`` and
+    ``value`` must not be null, and ``order`` has to tell a group's rows apart.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stage(df.repartitionByRange(n, F.col(group), *order).withColumn("__part", F.spark_partition_id()), "placed")
+    parts = placed.groupBy(group, "__part").agg(F.sum(value).alias("__sum"))
+    offsets = parts.select(group, "__part", (F.sum("__sum").over(Window.partitionBy(group).orderBy("__part")) - F.col("__sum")).alias("__offset"))
+    within = Window.partitionBy(group, "__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.withColumn(name, F.sum(value).over(within)).join(offsets, [group, "__part"])
+    return summed.withColumn(name, F.col(name) + F.col("__offset")).select(*df.columns, name)
