@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from stockline.session import stage, unstage
@@ -32,3 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         unstage(links)
         links = fewer
     return labels if labels is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Links ``a, b`` from each value to the smallest that the given links connect it with."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    moved = root != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[root[moved]], "b": ids[moved]})

@@ -5,37 +5,44 @@ node a few of a document's minwise tokens are selected, by a rule that all
 documents at that node share, and the document moves on to one child per
 selected token. With 1.25 children on average, two documents with a similarity
 of 0.8 are expected to meet at one common node on every level, while unlike
-ones part quickly. Small nodes are compared exhaustively; several independent
-trees bring the share of links found close to one. Every link is confirmed on
-the full sets.
-
-Documents with equal sets are joined beforehand. At a node that stays large,
-documents are compared with its first and last document instead of with each
-other; those not almost equal to the first go on to nodes further below. A large group of
-near copies thus costs work in proportion to its size. Documents that this leaves
-outside the first document's group are then compared with all members near it.
+ones part quickly. The members of small nodes are all compared by their tokens;
+several independent trees bring the share of links found close to one. At a node
+that stays large, documents are compared with its first one only, and those not
+almost equal to it go on to the nodes below.
+
+What looks alike is gathered in families, and within a family the full sets
+decide. Nodes and families are worked on where their members meet, and only
+links that connect something are reported, so the rows written grow with the
+number of documents, however many of them are alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from stockline.llm.components import connected_components
+from stockline.llm.components import connected_components, forest
 from stockline.llm.selection import by_id
-from stockline.llm.shingles import TOKENS, minwise_tokens, set_digest, shingle_set, similar
+from stockline.llm.shingles import TOKENS, minwise_tokens, set_digest, shingle_set
 from stockline.session import stage, unstage
 
 #: Levels of the tree that are walked before nodes are looked at again.
 LEVELS = 3
 
-#: Documents whose tokens are compared with each other at once.
+#: Documents of a family whose full sets are compared with each other at once.
 BLOCK = 256
 
+#: Documents that agree in fewer of their tokens are not alike: a similarity of 0.8 falls below
+#: that by chance about once in 8,000 pairs.
+LIKELY = 0.6
+
+#: Documents that agree with another in so many tokens are alike only to what is near that one too.
+ALMOST_EQUAL = 0.9
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -95,160 +102,151 @@ def _first_nodes(trees: int):
     return walk
 
 
-def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """At large nodes: candidates to confirm, and the nodes below for documents not almost equal to the first.
+def whole_keys(batches: Iterator[pd.DataFrame], key: str, size: int) -> Iterator[pd.DataFrame]:
+    """Rows that come sorted by ``key``, as tables of about ``size`` rows that never part equal keys."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= size:
+            rows = pd.concat(waiting, ignore_index=True)
+            last = int((rows[key] == rows[key].iloc[-1]).to_numpy().argmax())
+            if last:
+                yield rows[:last]
+            waiting, held = [rows[last:]], len(rows) - last
+    if held:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def _alike_at_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the members of each node that look alike; rows come sorted by ``path``."""
+    for rows in whole_keys(batches, "path", 5_000):
+        path, ids, tokens = rows["path"].to_numpy(), rows["doc_id"].to_numpy(), _matrix(rows["tokens"])
+        found = []
+        for apart in range(1, len(rows)):
+            pair = np.flatnonzero(path[apart:] == path[:-apart])
+            if not len(pair):
+                break
+            pair = pair[(tokens[pair] == tokens[pair + apart]).mean(axis=1) >= LIKELY]
+            found.append(np.stack([ids[pair], ids[pair + apart]]))
+        a, b = np.concatenate(found, axis=1) if found else (ids[:0], ids[:0])
+        yield forest(a, b)
 
-    Rows with ``to_first`` list the documents near the first. Those that agree
-    with it in less than half of their tokens agree in less than 0.6 with all
-    that are almost equal to it.
-    """
+
+def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """At large nodes: who looks like the first document, and the nodes below for all not almost equal to it."""
     for batch in batches:
-        own, first, last = (_matrix(batch[c]) for c in ("tokens", "first_tokens", "last_tokens"))
-        to_first, to_last = (own == first).mean(axis=1), (own == last).mean(axis=1)
-        near = pd.concat(
-            [
-                pd.DataFrame({"doc_id": batch["doc_id"], "partner": batch["first"]})[to_first >= 0.6],
-                pd.DataFrame({"doc_id": batch["doc_id"], "partner": batch["last"]})[to_last >= 0.6],
-            ]
-        )
-        near = near[near["doc_id"] != near["partner"]].drop_duplicates()
-        yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "partner": near["partner"], "to_first": None})
-        close = (to_first >= 0.5) & (batch["doc_id"] != batch["first"]).to_numpy()
-        yield pd.DataFrame({"path": None, "doc_id": batch["doc_id"], "partner": batch["first"], "to_first": to_first})[close]
-        unlike = to_first < 0.9
-        paths, row = descend(batch["path"].to_numpy("int64").view("uint64")[unlike], own[unlike])
-        yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[unlike][row], "partner": None, "to_first": None})
-
-
-def _candidates(sets: DataFrame, trees: int, small: int) -> tuple[DataFrame, DataFrame | None]:
-    """Distinct pairs ``a < b`` of documents that meet in the trees, and who is near the first of large nodes.
-
-    The latter has ``first, doc_id, to_first``; it is missing if no node is large.
-    """
+        own, first = _matrix(batch["tokens"]), _matrix(batch["first_tokens"])
+        alike = (own == first).mean(axis=1)
+        near = batch[(alike >= LIKELY) & (batch["doc_id"] != batch["first"]).to_numpy()]
+        yield pd.DataFrame({"path": None, "doc_id": near["doc_id"], "first": near["first"]})
+        on = alike < ALMOST_EQUAL
+        paths, row = descend(batch["path"].to_numpy("int64").view("uint64")[on], own[on])
+        yield pd.DataFrame({"path": paths.view("int64"), "doc_id": batch["doc_id"].to_numpy()[on][row], "first": None})
+
+
+def _families(sets: DataFrame, trees: int, small: int) -> DataFrame:
+    """``id, component`` of documents that look alike by their tokens, directly or through others."""
     tokens = sets.select("doc_id", "tokens")
     at = stage(tokens.mapInPandas(_first_nodes(trees), "path long, doc_id long"), "nodes")
-    found, around = [], []
+    found = []
     while True:
         sizes = at.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        shared = stage(sizes.filter("first < last"), "shared_nodes")
-        together = at.join(shared.filter(F.col("size") <= small).select("path"), "path").groupBy("path").agg(F.collect_set("doc_id").alias("ids"))
-        pairs = F.flatten(F.transform("ids", lambda x: F.transform(F.filter("ids", lambda y: y > x), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-        found.append(stage(together.select(F.inline(pairs)).distinct(), "pairs"))
-        large = stage(shared.filter(F.col("size") > small).drop("size"), "large_nodes")
-        if large.isEmpty():
-            break
-        members = stage(at.join(large, "path"), "members")
+        shared = stage(sizes.filter("first < last").drop("last"), "shared_nodes")
+        members = stage(at.join(shared, "path"), "members")
         ids = stage(members.select("doc_id").distinct(), "involved")
         present = stage(by_id(tokens, ids), "tokens")
-        of = lambda end: present.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-        ends = stage(large.join(of("first"), "first").join(of("last"), "last").select("path", "first", "last", "first_tokens", "last_tokens"), "ends")
-        divided = stage(members.select("path", "doc_id").join(present, "doc_id").join(ends, "path").mapInPandas(_divide, "path long, doc_id long, partner long, to_first double"), "divided")
-        unstage(large, members, ids, present, ends)
-        pair = (F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
-        found.append(stage(divided.filter("partner is not null and to_first is null").select(*pair).distinct(), "pairs"))
-        around.append(stage(divided.filter("to_first is not null").select(F.col("partner").alias("first"), "doc_id", "to_first").distinct(), "around"))
-        unstage(at, shared)
-        at = divided.filter("path is not null").select("path", "doc_id")
-        at = stage(at, "nodes")
+        here = members.filter(F.col("size") <= small).select("path", "doc_id").join(present, "doc_id")
+        alike = here.repartition("path").sortWithinPartitions("path").mapInPandas(_alike_at_nodes, "a long, b long")
+        found.append(stage(alike.distinct(), "alike"))
+        large = shared.filter(F.col("size") > small)
+        if large.isEmpty():
+            unstage(at, shared, members, ids, present)
+            break
+        firsts = present.select(F.col("doc_id").alias("first"), F.col("tokens").alias("first_tokens"))
+        firsts = stage(large.select("path", "first").join(firsts, "first"), "first_documents")
+        crowd = members.filter(F.col("size") > small).select("path", "doc_id").join(present, "doc_id").join(firsts, "path")
+        divided = stage(crowd.mapInPandas(_divide, "path long, doc_id long, first long"), "divided")
+        found.append(stage(divided.filter("path is null").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "alike"))
+        unstage(at, shared, members, ids, present, firsts)
+        at = stage(divided.filter("path is not null").select("path", "doc_id"), "nodes")
         unstage(divided)
-    return stage(reduce(DataFrame.union, found).distinct(), "candidates"), stage(reduce(DataFrame.union, around).distinct(), "around") if around else None
-
-
-def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples():
-            ids, group, left, tokens = np.array(row.ids), np.array(row.groups), np.array(row.left), _matrix(row.tokens)
-            for doc_id, own_group, own_left, own in zip(row.out_ids, row.out_groups, row.out_left, _matrix(row.out_tokens)):
-                alike = (tokens == own).mean(axis=1)
-                # Two documents that both went on to the nodes below meet there.
-                new = (alike >= 0.6) & (group != own_group) & (left | own_left)
-                yield pd.DataFrame({"a": ids[new], "b": doc_id, "alike": alike[new]})
-
-
-def _outside(around: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Likely pairs ``a, b, alike`` that large nodes left out and that can still change a group.
-
-    ``b`` is near the first document of a node but not in its group, ``a`` is
-    any other document near that one. Both are packed into blocks, and each
-    block of ``a`` is a key of its own, so that a large group is spread evenly.
-    """
-    of = lambda column, name: groups.select(F.col("id").alias(column), F.col("component").alias(name))
-    known = around.join(of("doc_id", "group"), "doc_id", "left").join(of("first", "main"), "first", "left")
-    known = stage(known.select("first", "doc_id", (F.col("to_first") >= 0.9).alias("left"), F.coalesce("group", "doc_id").alias("group"), F.coalesce("main", "first").alias("main")), "around")
-    outside = known.filter("group != main")
-    sizes = known.groupBy("first").agg(F.count("*").alias("size"), F.count_if(F.col("group") != F.col("main")).alias("out_size")).filter("out_size > 0")
-    sizes = stage(sizes, "sizes")
-    tokens = sets.select("doc_id", "tokens")
-
-    def blocks(rows: DataFrame, size: str, prefix: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK)).alias(f"{prefix}block")
-        packed = rows.join(sizes, "first").join(tokens, "doc_id").groupBy("first", block).agg(F.collect_list(F.struct("doc_id", "group", "left", "tokens")).alias("docs"), F.first("size").alias("size"))
-        fields = {"doc_id": "ids", "group": "groups", "left": "left", "tokens": "tokens"}
-        return packed.select("first", f"{prefix}block", "size", *(F.col(f"docs.{field}").alias(prefix + name) for field, name in fields.items()))
-
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK) - 1)).alias("block")
-    out = blocks(outside, "out_size", "out_").select("first", every, "out_ids", "out_groups", "out_left", "out_tokens")
-    pairs = blocks(known, "size", "").drop("size").join(out, ["first", "block"]).mapInPandas(_compare_blocks, "a long, b long, alike double")
-    return stage(pairs.distinct(), "outside")
-
-
-def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that agree in at least six tenths of their minwise tokens, and in what share (``alike``).
-
-    A similarity of 0.8 falls below that by chance about once in 30,000 pairs.
-    """
+    families = connected_components(reduce(DataFrame.union, found).distinct())
+    unstage(*found)
+    return families
+
+
+def overlaps(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ``sets`` (of distinct values) that share at least ``percent`` of their union."""
+    lengths = np.array([len(s) for s in sets])
+    values, code = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    owners = owner[np.argsort(code, kind="stable")]
+    holders = np.bincount(code, minlength=len(values))
+    start = np.concatenate(([0], np.cumsum(holders)[:-1]))
+    found = []
+    for i, own in enumerate(np.split(code, np.cumsum(lengths)[:-1])):
+        own = own[holders[own] > 1]
+        size = holders[own]
+        place = np.repeat(start[own] - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum()) if len(own) else own
+        shared = np.bincount(owners[place], minlength=len(sets))[:i]
+        others = np.flatnonzero((shared > 0) & (100 * shared >= percent * (lengths[:i] + lengths[i] - shared)))
+        found.append(np.stack([others, np.full(len(others), i)]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar documents with a common ``key`` in ``rows`` (``key, doc_id, shingles``)."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = (_matrix(batch["a_tokens"]) == _matrix(batch["b_tokens"])).mean(axis=1)
-            yield batch[["a", "b"]].assign(alike=alike)[alike >= 0.6]
-
-    met = _ids(pairs)
-    tokens = stage(by_id(sets.select("doc_id", "tokens"), met), "tokens")
-    of = lambda end: tokens.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-    likely = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long, alike double"), "likely")
-    unstage(met, tokens)
-    return likely
+        for part in whole_keys(batches, "key", BLOCK):
+            part = part.drop_duplicates(["doc_id", "shingles"])
+            ids = part["doc_id"].to_numpy()
+            a, b = overlaps([np.frombuffer(s, "uint64") for s in part["shingles"]], percent)
+            yield forest(ids[a], ids[b])
 
+    return stage(rows.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long").distinct(), "links")
 
-def _ids(pairs: DataFrame) -> DataFrame:
-    return stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
 
+def _links(families: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect the documents of each family as all its similar pairs do, by their full sets.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    Families are cut into blocks. Every block is compared in itself and with
+    the family's first one, which leaves few documents outside the family's
+    largest group. Only those are then compared with all blocks.
+    """
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = lru_cache(64)(lambda text: shingle_set(text, words))
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = zip(batch["a_text"], batch["b_text"])
-            yield batch.loc[[similar(shingles(a), shingles(b), percent) for a, b in texts], ["a", "b"]]
-
-    # Texts take less room than their sets of hashes.
-    involved = _ids(pairs)
-    texts = stage(by_id(docs, involved), "texts")
-    of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
-    links = stage(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare, "a long, b long"), "links")
-    unstage(involved, texts)
-    return links
-
-
-def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
-    """Similar pairs that connect the same documents as all similar ones of ``pairs`` and the ``known`` links.
-
-    Every document is first compared with the likeliest of its partners. Of the
-    other pairs, only those between different groups can still change a group,
-    so only they are compared.
-    """
-    best = stage(pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b"), "best_pairs")
-    links = _confirmed(best, docs, words, percent)
-    links = links if known is None else links.union(known)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
+
+    ids = stage(families.select(F.col("id").alias("doc_id")), "involved")
+    sets = stage(by_id(docs, ids).mapInPandas(full_sets, "doc_id long, shingles binary"), "sets")
+    sizes = stage(families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "families")
+    block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
+    placed = stage(families.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "blocks", block), "blocks")
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    key = F.xxhash64("family", "block", "other").alias("key")
+
+    first = placed.filter("block = 0 and blocks > 1").select("doc_id", "family", each("blocks").alias("block"))
+    rows = placed.select("doc_id", "family", "block").union(first).withColumn("other", F.lit(0).cast("long"))
+    links = _compared(rows.select("doc_id", key).join(sets, "doc_id"), percent)
+
+    large = placed.filter("blocks > 1")
+    if large.isEmpty():
+        unstage(ids, sizes, placed, sets)
+        return links
     groups = connected_components(links)
-    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
-    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-    others = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-    others = stage(others.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(apart).select("a", "b"), "other_pairs")
-    return links.union(_confirmed(others, docs, words, percent))
+    grouped = stage(large.join(groups, large["doc_id"] == groups["id"], "left").select("doc_id", "family", "blocks", "block", F.coalesce("component", "doc_id").alias("group")), "blocks")
+    counted = grouped.groupBy("family", "group").agg(F.count("*").alias("size"))
+    main = stage(counted.groupBy("family").agg(F.max_by("group", "size").alias("main"), (F.ceil((F.sum("size") - F.max("size")) / BLOCK)).alias("others")).filter("others > 0"), "main_groups")
+    known = grouped.join(main, "family")
+    outside = known.filter(F.col("group") != F.col("main")).withColumn("other", F.pmod(F.xxhash64("doc_id"), "others"))
+    rows = known.select("doc_id", "family", "block", each("others").alias("other")).union(outside.select("doc_id", "family", each("blocks").alias("block"), "other"))
+    more = _compared(rows.select("doc_id", key).join(sets, "doc_id"), percent)
+    every = stage(links.union(more), "links")
+    unstage(ids, sizes, placed, sets, grouped, main, links, more)
+    return every
 
 
 def near_copies(
@@ -271,6 +269,8 @@ def near_copies(
     Returns ``doc_id, n_shingles, component_id, kept``: the group's smallest ID,
     and whether it is the row's own.
     """
+    if percent < 80:
+        raise ValueError("nodes are divided for similarities of 80 percent or more")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = stage(sketches(texts, words), "sketches")
     equal = sketched.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("same"), F.count("*").alias("size"))
@@ -279,13 +279,10 @@ def near_copies(
     unstage(sketched, equal)
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
-    candidates, around = _candidates(distinct, trees, small)
-    links = _links(_likely(candidates, distinct), texts, words, percent)
+    families = _families(distinct, trees, small)
+    links = _links(families, texts, words, percent)
     groups = connected_components(links)
-    if around is not None:
-        outside = _outside(around, groups, distinct)
-        if not outside.isEmpty():
-            groups = connected_components(_links(outside, texts, words, percent, links))
+    unstage(links)
     component = F.coalesce("component", "same", "doc_id")
     return members.join(groups, members["same"] == groups["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

@@ -24,8 +24,11 @@ def gather_turns(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
 
 
 def _clean(text: Column) -> Column:
-    """A text without the markers of the template, so that it cannot pose as a turn."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|im_(?:start|end)\|>", "")
+    """A text without the markers of the template, so that it cannot pose as a turn.
+
+    A space takes a marker's place, since what stands around it could form another.
+    """
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|im_(?:start|end)\|>", " ")
 
 
 def _pieces(turns: Column) -> Column:
@@ -58,8 +61,8 @@ def format_pairs(pairs: DataFrame, chosen: str = "chosen", rejected: str = "reje
     end`` in characters, end exclusive.
 
     A missing conversation counts as one without turns, a null text as empty.
-    Conversations that are alike throughout have two empty completions. Template
-    markers within texts are left out.
+    Conversations that are alike throughout have two empty completions. Each
+    template marker within a text is replaced by a space.
     """
     turn = lambda t: F.struct(t["role"].alias("role"), F.coalesce(t["text"], F.lit("")).alias("text"))
     none = F.array().cast("array<struct<role:string,text:string>>")

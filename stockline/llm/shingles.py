@@ -46,9 +46,3 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, len(shingles), 2048):
         np.minimum(first, (shingles[i : i + 2048, None] * _FACTORS).min(axis=0), out=first)
     return (mix(first) >> np.uint64(32)).astype("uint32")
-
-
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether the sets' intersection is at least ``percent`` of their union, exactly; empty sets are like none."""
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)

@@ -23,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from stockline.llm.components import connected_components
+from stockline.llm.components import connected_components, forest
 from stockline.session import stage, unstage
 
 BITS = 64
@@ -68,21 +68,6 @@ def flips(bits: int, most: int) -> list[np.ndarray]:
     return [np.concatenate(sets[: n + 1]) for n in range(most + 1)]
 
 
-def forest(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-    """Links ``a, b`` from each value to the smallest that the given links connect it with."""
-    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[: len(a)], ends[len(a) :]
-    root = np.arange(len(ids))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        a, b = root[a], root[b]
-        a, b = a[a != b], b[a != b]
-    moved = root != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[root[moved]], "b": ids[moved]})
-
-
 def _met(bits: int, half: int, values: int):
     """Links between the labels of fingerprints whose balls share a value.
 

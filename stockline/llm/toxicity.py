@@ -3,8 +3,10 @@
 Only whole documents are labelled, but it is single sentences that offend. A
 document counts as toxic if at least one of its sentences is, so its score is
 the noisy-or of its sentences' scores: one minus the product of their
-complements. The weights of words and word beginnings are trained through that
-formula, which lets the model point out the offending sentences afterwards.
+complements. A sentence scores by how far its words lift it above a sentence
+without telling words, which scores 0, so that harmless text adds nothing however
+long it is. The weights of words and word beginnings are trained through that formula,
+which lets the model point out the offending sentences afterwards.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ class ToxicityModel:
 
     def __init__(self, weights: dict[str, float], bias: float, max_cached: int = 300_000) -> None:
         self.weights, self.bias, self.max_cached = weights, bias, max_cached
+        self.usual = 1 / (1 + math.exp(-bias))
         self.cache: dict[str, float] = {}
 
     def _word(self, word: str) -> float:
@@ -56,7 +59,8 @@ class ToxicityModel:
             odds = self.bias
             for w in words:
                 odds += known[w] if w in known else self._word(w)
-            out.append((start, end, 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))))
+            lifted = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds)))) - self.usual
+            out.append((start, end, max(0.0, lifted / (1 - self.usual))))
         return out
 
 
@@ -115,18 +119,20 @@ def _train(documents: list, labels: np.ndarray, chosen: dict[str, int], steps: i
     parts = (part for document in documents for part in document)
     row = [(s, i) for s, part in enumerate(parts) for i in {chosen[f] for word in part for f in features(word) if f in chosen}]
     sentence, feature = np.array(row, int).reshape(-1, 2).T
-    weights, bias = np.zeros(len(chosen)), -4.0
+    weights, bias = np.zeros(len(chosen)), -6.0
     pace, bias_pace = np.full(len(chosen), 1e-8), 1e-8
     for _ in range(steps):
         odds = bias + np.bincount(sentence, weights[feature], minlength=len(owner))
-        score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(np.bincount(owner, np.log1p(-score), minlength=len(labels)))
-        pull = np.where(labels == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[owner] * score
-        slope = np.bincount(feature, pull[sentence], minlength=len(chosen)) - 0.02 * weights
+        score, usual = 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1 / (1 + math.exp(-bias))
+        lifted = odds >= bias
+        clean = np.exp(np.bincount(owner, np.where(lifted, np.log1p(-score) - math.log1p(-usual), 0.0), minlength=len(labels)))
+        pull = lifted * np.where(labels == 1, clean / np.maximum(1 - clean, 0.05), -1.0)[owner]
+        slope = np.bincount(feature, (pull * score)[sentence], minlength=len(chosen)) - 0.02 * weights
+        bias_slope = (pull * (score - usual)).sum()
         pace += slope**2
-        bias_pace += pull.sum() ** 2
+        bias_pace += bias_slope**2
         weights += 0.3 * slope / np.sqrt(pace)
-        bias += 0.3 * pull.sum() / math.sqrt(bias_pace)
+        bias += 0.3 * bias_slope / math.sqrt(bias_pace)
     return ToxicityModel({f: float(weights[i]) for f, i in chosen.items() if abs(weights[i]) > 1e-3}, float(bias))
 
 
