@@ -77,17 +77,21 @@ def _matrix(tokens: pd.Series) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, tokens`` of each row of ``docs`` (``doc_id, text``)."""
+    """``doc_id, n_shingles, digest, tokens, marks`` of each row of ``docs`` (``doc_id, text``).
+
+    ``marks`` has one byte of each token, enough to see what looks alike.
+    """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
-                rows.append((doc_id, len(shingles), set_digest(shingles), minwise_tokens(shingles).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "tokens"])
+                tokens = minwise_tokens(shingles)
+                rows.append((doc_id, len(shingles), set_digest(shingles), tokens.tobytes(), tokens.astype("uint8").tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "tokens", "marks"])
 
-    return docs.mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, tokens binary")
+    return docs.mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, tokens binary, marks binary")
 
 
 def _first_nodes(trees: int):
@@ -121,13 +125,14 @@ def whole_keys(batches: Iterator[pd.DataFrame], key: str, size: int) -> Iterator
 def _alike_at_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between the members of each node that look alike; rows come sorted by ``path``."""
     for rows in whole_keys(batches, "path", 5_000):
-        path, ids, tokens = rows["path"].to_numpy(), rows["doc_id"].to_numpy(), _matrix(rows["tokens"])
+        path, ids = rows["path"].to_numpy(), rows["doc_id"].to_numpy()
+        marks = np.frombuffer(b"".join(rows["marks"]), "uint8").reshape(-1, TOKENS)
         found = []
         for apart in range(1, len(rows)):
             pair = np.flatnonzero(path[apart:] == path[:-apart])
             if not len(pair):
                 break
-            pair = pair[(tokens[pair] == tokens[pair + apart]).mean(axis=1) >= LIKELY]
+            pair = pair[(marks[pair] == marks[pair + apart]).mean(axis=1) >= LIKELY]
             found.append(np.stack([ids[pair], ids[pair + apart]]))
         a, b = np.concatenate(found, axis=1) if found else (ids[:0], ids[:0])
         yield forest(a, b)
@@ -147,16 +152,15 @@ def _divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _families(sets: DataFrame, trees: int, small: int) -> DataFrame:
     """``id, component`` of documents that look alike by their tokens, directly or through others."""
-    tokens = sets.select("doc_id", "tokens")
-    at = stage(tokens.mapInPandas(_first_nodes(trees), "path long, doc_id long"), "nodes")
+    at = stage(sets.select("doc_id", "tokens").mapInPandas(_first_nodes(trees), "path long, doc_id long"), "nodes")
     found = []
     while True:
         sizes = at.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         shared = stage(sizes.filter("first < last").drop("last"), "shared_nodes")
         members = stage(at.join(shared, "path"), "members")
         ids = stage(members.select("doc_id").distinct(), "involved")
-        present = stage(by_id(tokens, ids), "tokens")
-        here = members.filter(F.col("size") <= small).select("path", "doc_id").join(present, "doc_id")
+        present = stage(by_id(sets.select("doc_id", "tokens", "marks"), ids), "tokens")
+        here = members.filter(F.col("size") <= small).select("path", "doc_id").join(present.select("doc_id", "marks"), "doc_id")
         alike = here.repartition("path").sortWithinPartitions("path").mapInPandas(_alike_at_nodes, "a long, b long")
         found.append(stage(alike.distinct(), "alike"))
         large = shared.filter(F.col("size") > small)
@@ -165,7 +169,7 @@ def _families(sets: DataFrame, trees: int, small: int) -> DataFrame:
             break
         firsts = present.select(F.col("doc_id").alias("first"), F.col("tokens").alias("first_tokens"))
         firsts = stage(large.select("path", "first").join(firsts, "first"), "first_documents")
-        crowd = members.filter(F.col("size") > small).select("path", "doc_id").join(present, "doc_id").join(firsts, "path")
+        crowd = members.filter(F.col("size") > small).select("path", "doc_id").join(present.select("doc_id", "tokens"), "doc_id").join(firsts, "path")
         divided = stage(crowd.mapInPandas(_divide, "path long, doc_id long, first long"), "divided")
         found.append(stage(divided.filter("path is null").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "alike"))
         unstage(at, shared, members, ids, present, firsts)
@@ -256,7 +260,7 @@ def near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
     trees: int = 10,
-    small: int = 64,
+    small: int = 2_048,
 ) -> DataFrame:
     """The group of near copies of every row of ``docs``.
 
@@ -275,7 +279,7 @@ def near_copies(
     sketched = stage(sketches(texts, words), "sketches")
     equal = sketched.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("same"), F.count("*").alias("size"))
     equal = stage(equal.filter("size > 1").select("digest", "same"), "equal_sets")
-    members = stage(sketched.join(equal, "digest", "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same"), "tokens"), "members")
+    members = stage(sketched.join(equal, "digest", "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same"), "tokens", "marks"), "members")
     unstage(sketched, equal)
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
