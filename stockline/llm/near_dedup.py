@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from stockline.llm.components import connected_components, forest
-from stockline.llm.selection import by_id
+from stockline.llm.selection import by_id, sent
 from stockline.llm.shingles import TOKENS, minwise_tokens, set_digest, shingle_set
 from stockline.session import stage, unstage
 
@@ -157,10 +157,11 @@ def _families(sets: DataFrame, trees: int, small: int) -> DataFrame:
     while True:
         sizes = at.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         shared = stage(sizes.filter("first < last").drop("last"), "shared_nodes")
-        members = stage(at.join(shared, "path"), "members")
+        members = stage(at.join(sent(shared), "path"), "members")
         ids = stage(members.select("doc_id").distinct(), "involved")
         present = stage(by_id(sets.select("doc_id", "tokens", "marks"), ids), "tokens")
-        here = members.filter(F.col("size") <= small).select("path", "doc_id").join(present.select("doc_id", "marks"), "doc_id")
+        few = sent(members.filter(F.col("size") <= small).select("path", "doc_id"))
+        here = present.select("doc_id", "marks").join(few, "doc_id")
         alike = here.repartition("path").sortWithinPartitions("path").mapInPandas(_alike_at_nodes, "a long, b long")
         found.append(stage(alike.distinct(), "alike"))
         large = shared.filter(F.col("size") > small)
@@ -234,11 +235,12 @@ def _links(families: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
     first = placed.filter("block = 0 and blocks > 1").select("doc_id", "family", each("blocks").alias("block"))
     rows = placed.select("doc_id", "family", "block").union(first).withColumn("other", F.lit(0).cast("long"))
-    links = _compared(rows.select("doc_id", key).join(sets, "doc_id"), percent)
+    keyed = stage(rows.select("doc_id", key), "keys")
+    links = _compared(sets.join(sent(keyed), "doc_id"), percent)
 
     large = placed.filter("blocks > 1")
     if large.isEmpty():
-        unstage(ids, sizes, placed, sets)
+        unstage(ids, sizes, placed, sets, keyed)
         return links
     groups = connected_components(links)
     grouped = stage(large.join(groups, large["doc_id"] == groups["id"], "left").select("doc_id", "family", "blocks", "block", F.coalesce("component", "doc_id").alias("group")), "blocks")
@@ -247,9 +249,10 @@ def _links(families: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     known = grouped.join(main, "family")
     outside = known.filter(F.col("group") != F.col("main")).withColumn("other", F.pmod(F.xxhash64("doc_id"), "others"))
     rows = known.select("doc_id", "family", "block", each("others").alias("other")).union(outside.select("doc_id", "family", each("blocks").alias("block"), "other"))
-    more = _compared(rows.select("doc_id", key).join(sets, "doc_id"), percent)
+    further = stage(rows.select("doc_id", key), "keys")
+    more = _compared(sets.join(sent(further), "doc_id"), percent)
     every = stage(links.union(more), "links")
-    unstage(ids, sizes, placed, sets, grouped, main, links, more)
+    unstage(ids, sizes, placed, sets, keyed, grouped, main, further, links, more)
     return every
 
 
@@ -279,7 +282,7 @@ def near_copies(
     sketched = stage(sketches(texts, words), "sketches")
     equal = sketched.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("same"), F.count("*").alias("size"))
     equal = stage(equal.filter("size > 1").select("digest", "same"), "equal_sets")
-    members = stage(sketched.join(equal, "digest", "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same"), "tokens", "marks"), "members")
+    members = stage(sketched.join(sent(equal), "digest", "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same"), "tokens", "marks"), "members")
     unstage(sketched, equal)
 
     distinct = members.filter("doc_id = same and n_shingles > 0")
