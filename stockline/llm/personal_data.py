@@ -7,6 +7,10 @@ is estimated from the whole corpus: of all documents with the word, the share th
 the value too is the probability of guessing the value from the word, and its
 negative logarithm the bits of uncertainty that the word leaves. Words that
 leave next to none are removed, words that leave little are generalised.
+
+Most values stand in one or two documents, too few for such an estimate. There,
+a word of the value's own sentence is generalised if no document without the
+value has it.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stockline.llm.spans import bound, listed, matches, replaced
-from stockline.session import stage
+from stockline.session import stage, unstage
 
 # Possessive quantifiers and the look-behinds keep the search linear on long runs of one kind of character.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -24,6 +28,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A run of letters and digits with at least one letter, except the labels that replace values.
 TERM = r"(?<![\p{L}\p{M}\p{N}])(?!(?<=\[)(?:EMAIL|PHONE|CARD|IP)\])(?=[\p{M}\p{N}]*+\p{L})[\p{L}\p{M}\p{N}]++"
 
+#: Where a sentence or line ends.
+SENTENCE_END = r"[.!?]\s|[\x0A-\x0D]"
+LABEL = r"\[(?:EMAIL|PHONE|CARD|IP)\]"
+
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -104,24 +112,42 @@ def telling_words(
 
     A word reveals a value if at least ``support`` documents have both, and if
     it leaves at most ``remove_bits`` (``_removed``) or ``generalise_bits``
-    (``_general``) of uncertainty about it.
+    (``_general``) of uncertainty about it. A word in fewer than ``support``
+    documents is generalised in those where it shares a sentence with a value,
+    if all its documents have one value in common.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    distinct = F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(_labelled(text), F.lit(TERM), F.lit(0))), F.lower))
+    terms = lambda t: F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(t, F.lit(TERM), F.lit(0))), F.lower))
+    beside = lambda t: terms(F.array_join(F.filter(F.split(t, SENTENCE_END), lambda s: s.rlike(LABEL)), "\n"))
     entities = F.array_distinct(F.transform(_values(text), lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
-    seen = bound(entities, lambda e: F.struct(e.alias("entities"), F.when(F.size(e) > 0, distinct).alias("words")))
-    seen = stage(docs.select(F.col(id_col).alias("_id"), seen.alias("seen")).select("_id", "seen.*"), "personal_data")
-    valued = seen.select("_id", F.explode("entities").alias("entity"), "words")
+    words = bound(_labelled(text), lambda t: F.struct(terms(t).alias("all"), beside(t).alias("beside")))
+    seen = bound(entities, lambda e: F.when(F.size(e) > 0, F.struct(e.alias("entities"), words.alias("words"))))
+    seen = docs.select(F.col(id_col).alias("_id"), seen.alias("seen")).filter("seen is not null")
+    seen = stage(seen.select("_id", "seen.entities", "seen.words.*"), "personal_data")
+
+    valued = seen.select("_id", F.explode("entities").alias("entity"), "all")
     frequent = stage(valued.groupBy("entity").count().filter(F.col("count") >= support).select("entity"), "frequent_values")
-    pairs = valued.join(frequent, "entity").select("entity", F.explode("words").alias("value"))
+    pairs = valued.join(frequent, "entity").select("entity", F.explode("all").alias("value"))
     pairs = stage(pairs.groupBy("entity", "value").agg(F.count("*").alias("together")).filter(F.col("together") >= support), "pairs")
-    times = docs.select(F.explode(distinct).alias("value")).groupBy("value").agg(F.count("*").alias("times"))
+    near = seen.select("_id", "entities", F.explode("beside").alias("value"))
+    times = docs.select(F.explode(terms(_labelled(text))).alias("value")).groupBy("value").agg(F.count("*").alias("times"))
+    times = stage(times.join(pairs.select("value").union(near.select("value")).distinct(), "value"), "word_counts")
+
     bits = F.log2(F.col("times") / F.col("together"))
     revealing = pairs.join(times, "value").withColumn("bits", bits).filter(F.col("bits") <= generalise_bits)
     removed = F.col("bits") <= remove_bits
     revealing = revealing.groupBy("entity").agg(F.collect_list(F.when(removed, F.col("value"))).alias("removed"), F.collect_list(F.when(~removed, F.col("value"))).alias("general"))
+    by_estimate = valued.select("_id", "entity").join(stage(revealing, "revealing"), "entity").select("_id", "removed", "general")
+
+    rare = near.join(times.filter(F.col("times") < support), "value").groupBy("value", "times").agg(F.collect_list(F.struct("_id", "entities")).alias("held"))
+    common = F.aggregate(F.slice("held", 2, support), F.col("held")[0]["entities"], lambda shared, h: F.array_intersect(shared, h["entities"]))
+    rare = rare.filter((F.size("held") == F.col("times")) & (F.size(common) > 0)).select(F.explode("held._id").alias("_id"), "value")
+    by_sentence = rare.groupBy("_id").agg(F.collect_list("value").alias("general")).select("_id", F.array().cast("array<string>").alias("removed"), "general")
+
     union = lambda column: F.array_distinct(F.flatten(F.collect_list(column))).alias(f"_{column}")
-    return stage(valued.select("_id", "entity").join(stage(revealing, "revealing"), "entity").groupBy("_id").agg(union("removed"), union("general")), "telling_words")
+    found = stage(by_estimate.union(by_sentence).groupBy("_id").agg(union("removed"), union("general")), "telling_words")
+    unstage(seen, frequent, pairs, times)
+    return found
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
