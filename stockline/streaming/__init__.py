@@ -1,9 +1,7 @@
 """Structured Streaming jobs over the receipts feed and order lines.
 
-Each job reads a folder (or file) of Parquet as a file stream, keeps the
+Each job reads a folder (or file) of Parquet as a file stream and keeps the
 state it needs in the checkpoint (for example every receipt ID already
-counted), and writes each micro-batch's contribution to a delta table
-partitioned by batch ID. A replayed batch overwrites its own partition, so a
-restart never counts a batch twice; the current totals are the sums over
-all partitions.
+counted). Every micro-batch brings a totals table up to date. A batch that is
+repeated after a stop starts from the totals before it, so it counts once.
 """

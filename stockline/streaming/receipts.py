@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockline.functions.columns import iso_instant, utc_date
 from stockline.session import stage, work_root
 from stockline.spec import RECEIPTS
-from stockline.streaming.deltas import batch_writer, read_deltas, run_to_end, use_rocksdb_state
+from stockline.streaming.totals import read_totals, run_to_end, totals_writer, use_rocksdb_state
 
 LINE_TOTALS_SCHEMA = "orderLineId string, receivedQty bigint, receipts bigint, lastReceivedAt timestamp"
 DAILY_SCHEMA = "day date, receipts bigint, units bigint"
@@ -22,7 +22,7 @@ def receipt_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source).dropDuplicates(["receiptId"])
 
 
-def _line_deltas(batch: DataFrame) -> DataFrame:
+def _batch_lines(batch: DataFrame) -> DataFrame:
     return batch.groupBy("orderLineId").agg(
         F.sum("qty").cast("bigint").alias("receivedQty"),
         F.count(F.lit(1)).alias("receipts"),
@@ -30,6 +30,14 @@ def _line_deltas(batch: DataFrame) -> DataFrame:
     )
 
 
+def _added_lines(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("orderLineId").agg(
+        F.sum("receivedQty").cast("bigint").alias("receivedQty"),
+        F.sum("receipts").cast("bigint").alias("receipts"),
+        F.max("lastReceivedAt").alias("lastReceivedAt"),
+    )
+
+
 def start_line_replenishment(
     spark: SparkSession,
     source: str,
@@ -54,7 +62,7 @@ def start_line_replenishment(
         .withColumn("receivedAt", iso_instant("receivedAt"))
     )
     return (
-        counted.writeStream.foreachBatch(batch_writer(output, _line_deltas))
+        counted.writeStream.foreachBatch(totals_writer(output, _batch_lines, _added_lines))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,12 +70,8 @@ def start_line_replenishment(
 
 
 def line_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current per-line totals: sums over all batch deltas."""
-    return read_deltas(spark, output, LINE_TOTALS_SCHEMA).groupBy("orderLineId").agg(
-        F.sum("receivedQty").cast("bigint").alias("receivedQty"),
-        F.sum("receipts").cast("bigint").alias("receipts"),
-        F.max("lastReceivedAt").alias("lastReceivedAt"),
-    )
+    """Current per-line totals."""
+    return read_totals(spark, output, LINE_TOTALS_SCHEMA)
 
 
 def replenish_lines_stream(
@@ -77,12 +81,16 @@ def replenish_lines_stream(
     return line_totals(spark, output)
 
 
-def _daily_deltas(batch: DataFrame) -> DataFrame:
+def _batch_days(batch: DataFrame) -> DataFrame:
     return batch.groupBy(utc_date("__at").alias("day")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("qty").cast("bigint").alias("units")
     )
 
 
+def _added_days(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("day").agg(F.sum("receipts").cast("bigint").alias("receipts"), F.sum("units").cast("bigint").alias("units"))
+
+
 def start_daily_receipts(
     spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ):
@@ -98,7 +106,7 @@ def start_daily_receipts(
         .where(F.col("__at").isNotNull() & F.col("qty").isNotNull())
     )
     return (
-        valid.writeStream.foreachBatch(batch_writer(output, _daily_deltas))
+        valid.writeStream.foreachBatch(totals_writer(output, _batch_days, _added_days))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -106,9 +114,8 @@ def start_daily_receipts(
 
 
 def daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    return read_deltas(spark, output, DAILY_SCHEMA).groupBy("day").agg(
-        F.sum("receipts").cast("bigint").alias("receipts"), F.sum("units").cast("bigint").alias("units")
-    )
+    """Current totals per UTC receipt date."""
+    return read_totals(spark, output, DAILY_SCHEMA)
 
 
 def daily_receipts_stream(

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from stockline.functions.columns import is_open, is_short
 from stockline.session import stage, work_root
 from stockline.spec import ORDER_LINES
-from stockline.streaming.deltas import batch_writer, read_deltas, run_to_end
+from stockline.streaming.totals import read_totals, run_to_end, totals_writer
 
 PRODUCT_TOTALS_SCHEMA = "productId string, shortLines bigint, shortageQty bigint"
 
 
-def _product_deltas(batch: DataFrame) -> DataFrame:
+def _batch_products(batch: DataFrame) -> DataFrame:
     return batch.groupBy("productId").agg(
         F.count(F.lit(1)).alias("shortLines"),
         F.sum(F.col("requestedQty") - F.col("allocatedQty")).cast("bigint").alias("shortageQty"),
     )
 
 
+def _added_products(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("productId").agg(
+        F.sum("shortLines").cast("bigint").alias("shortLines"), F.sum("shortageQty").cast("bigint").alias("shortageQty")
+    )
+
+
 def start_open_shortage(
     spark: SparkSession, source: str, orders: DataFrame, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ):
@@ -32,7 +38,7 @@ def start_open_shortage(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source).where(is_short()).join(open_ids, "orderId", "left_semi")
     return (
-        lines.writeStream.foreachBatch(batch_writer(output, _product_deltas))
+        lines.writeStream.foreachBatch(totals_writer(output, _batch_products, _added_products))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -40,9 +46,8 @@ def start_open_shortage(
 
 
 def product_totals(spark: SparkSession, output: str) -> DataFrame:
-    return read_deltas(spark, output, PRODUCT_TOTALS_SCHEMA).groupBy("productId").agg(
-        F.sum("shortLines").cast("bigint").alias("shortLines"), F.sum("shortageQty").cast("bigint").alias("shortageQty")
-    )
+    """Current shortage per product."""
+    return read_totals(spark, output, PRODUCT_TOTALS_SCHEMA)
 
 
 def open_shortage_stream(

@@ -177,7 +177,7 @@ def test_receipt_stream_restarts_without_double_counting(spark):
               (4, "L2", 2, "broken", t), (5, "L1", 0, "2026-09-14T01:00:00Z", t),
               (6, "L1", 1, "2026-09-01T00:00:00Z", t + timedelta(days=13))]
     _write_feed(spark, feed, [first])
-    checkpoint, output = f"{base}/checkpoint", f"{base}/deltas"
+    checkpoint, output = f"{base}/checkpoint", f"{base}/totals"
     receipt_streams.replenish_lines_stream(spark, f"{feed}/*", lines, checkpoint, output)
     spark.createDataFrame(second, RECEIPTS.ddl).coalesce(1).write.parquet(f"{feed}/part=001")
     totals = receipt_streams.replenish_lines_stream(spark, f"{feed}/*", lines, checkpoint, output)
@@ -187,6 +187,35 @@ def test_receipt_stream_restarts_without_double_counting(spark):
     assert {r.orderLineId: (r.receivedQty, r.receipts) for r in rerun.collect()} == got
 
 
+def test_repeated_batches_count_once_and_old_totals_go(spark, tmp_path):
+    from stockline.streaming.totals import latest_batch, read_totals, totals_writer
+
+    path, schema = str(tmp_path / "totals"), "k string, n bigint"
+    add = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    batches = [spark.createDataFrame(rows, schema) for rows in ([("a", 1), (None, 5)], [("a", 2), ("b", 1)], [], [("b", 4)])]
+    totals = lambda: {r.k: r.n for r in read_totals(spark, path, schema).collect()}
+    assert totals() == {}
+    write = totals_writer(path, add, add)
+    write(batches[0], 0)
+    write(batches[1], 1)
+    assert totals() == {"a": 3, None: 5, "b": 1}
+    # Stopped after the totals were written, before the stream noted the batch as done.
+    restarted = totals_writer(path, add, add)
+    restarted(batches[1], 1)
+    assert totals() == {"a": 3, None: 5, "b": 1}
+    # Stopped while writing: a table without its success mark is passed over and written anew.
+    restarted(batches[2], 2)
+    (tmp_path / "totals" / "after_batch_2" / "_SUCCESS").unlink()
+    assert latest_batch(spark, path) == 1
+    for batch_id in (2, 3):
+        totals_writer(path, add, add)(batches[batch_id], batch_id)
+    assert totals() == {"a": 3, None: 5, "b": 5}
+    steady = totals_writer(path, add, add)
+    for batch_id in range(4, 8):
+        steady(batches[3], batch_id)
+    assert totals()["b"] == 21 and not (tmp_path / "totals" / "after_batch_5").exists()
+
+
 def test_daily_receipts_stream_counts_late_rows_once(spark):
     base = fresh_path(spark, "daily")
     feed = f"{base}/in"
@@ -196,7 +225,7 @@ def test_daily_receipts_stream_counts_late_rows_once(spark):
     second = [(1, "L1", 3, "2026-09-14T23:30:00-02:00", t + timedelta(days=2)), (3, "L1", 5, "2026-09-10T08:00:00Z", t + timedelta(days=9)),
               (4, "L1", 5, "not a time", t), (5, "L1", None, "2026-09-10T08:00:00Z", t)]
     _write_feed(spark, feed, [first])
-    args = (f"{base}/checkpoint", f"{base}/deltas")
+    args = (f"{base}/checkpoint", f"{base}/totals")
     receipt_streams.daily_receipts_stream(spark, f"{feed}/*", *args)
     spark.createDataFrame(second, RECEIPTS.ddl).coalesce(1).write.parquet(f"{feed}/part=001")
     got = {r.day.isoformat(): (r.receipts, r.units) for r in receipt_streams.daily_receipts_stream(spark, f"{feed}/*", *args).collect()}
@@ -209,7 +238,7 @@ def test_open_shortage_stream_equals_batch(spark, small_dir):
 
     base = fresh_path(spark, "shortage")
     orders = read_table(spark, small_dir, "sales_orders")
-    got = open_shortage_stream(spark, stream_path(small_dir, "order_lines"), orders, f"{base}/checkpoint", f"{base}/deltas")
+    got = open_shortage_stream(spark, stream_path(small_dir, "order_lines"), orders, f"{base}/checkpoint", f"{base}/totals")
     lines = read_table(spark, small_dir, "order_lines")
     open_ids = orders.where(F.col("status") == "Open").select("orderId").distinct()
     want = (
