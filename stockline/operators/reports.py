@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stockline.functions.columns import is_open, is_short, shortage
 from stockline.functions.window import DEFAULT_WINDOW, Window
+from stockline.session import stage
 
 Dataset = Mapping[str, DataFrame]
 
@@ -77,6 +78,37 @@ def shortage_report(ds: Dataset, window: Window = DEFAULT_WINDOW) -> DataFrame:
     return shortage_paths(ds, window).select(*REPORT_COLUMNS).orderBy("orderId", "orderLineId")
 
 
+#: What can become of a short line; the first that applies counts.
+OUTCOMES = ["unknown_order", "not_open", "outside_window", "unknown_product", "unknown_supplier", "reported"]
+
+
+def short_line_outcomes(ds: Dataset, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Every short line with why the flagship report leaves it out, or how often it lists it.
+
+    Columns: those of the short lines, ``outcome`` and ``reportRows``. The other
+    tables are counted per key before they are joined, so lines never multiply.
+    """
+    due = is_open("status") & window.contains(F.col("dueAt"))
+    orders = ds["sales_orders"].groupBy("orderId").agg(F.count_if(is_open("status")).alias("__open"), F.count_if(due).alias("__due"))
+    suppliers = ds["suppliers"].groupBy("supplierId").agg(F.count("*").alias("__rows"))
+    products = ds["products"].join(suppliers, "supplierId", "left").groupBy("productId").agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("__supplied"))
+    # Written first, so that adaptive execution can split a product with very many lines.
+    products = stage(products, "supplied_products")
+    missing = [F.col("__open").isNull(), F.col("__open") == 0, F.col("__due") == 0, F.col("__supplied").isNull(), F.col("__supplied") == 0]
+    outcome = F.coalesce(*(F.when(why, name) for why, name in zip(missing, OUTCOMES)), F.lit(OUTCOMES[-1]))
+    rows = F.when(outcome == OUTCOMES[-1], F.col("__due") * F.col("__supplied")).otherwise(0).cast("bigint")
+    lines = short_lines(ds["order_lines"])
+    found = lines.join(orders, "orderId", "left").join(products, "productId", "left")
+    return found.select(*lines.columns, outcome.alias("outcome"), rows.alias("reportRows"))
+
+
+def outcome_totals(rows: DataFrame) -> DataFrame:
+    """Lines, their shortage and their report rows per outcome; outcomes without lines have zeros."""
+    every = rows.sparkSession.createDataFrame([(name,) for name in OUTCOMES], "outcome string")
+    totals = rows.groupBy("outcome").agg(F.count("*").alias("lines"), F.sum("shortageQty").alias("shortageQty"), F.sum("reportRows").alias("reportRows"))
+    return every.join(totals, "outcome", "left").na.fill(0)
+
+
 SHORTAGE_REPORT_STATEMENT = """
 SELECT o.orderId, l.orderLineId, p.productId, s.supplierId,
        l.requestedQty - l.allocatedQty AS shortageQty

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockline.functions.window import DEFAULT_WINDOW, Window
 from stockline.operators import analytics, reports
+from stockline.session import fresh_path
 from stockline.sources.tables import read_dataset, read_table
 
 # The supplier the one-supplier questions ask about by default: the supplier
@@ -25,6 +26,18 @@ def shortage_report_sql(spark: SparkSession, data_dir: str, window: Window = DEF
     return reports.shortage_report_sql(spark, read_dataset(spark, data_dir, REPORT_TABLES), window)
 
 
+def shortage_report_gaps(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW, lines: str | None = None) -> DataFrame:
+    """How many short lines the shortage report lists, and why it leaves out the others.
+
+    The lines are written under ``lines`` (by default a new folder), one
+    subfolder per outcome.
+    """
+    folder = lines or fresh_path(spark, "short_line_outcomes")
+    found = reports.short_line_outcomes(read_dataset(spark, data_dir, REPORT_TABLES), window)
+    found.write.partitionBy("outcome").parquet(folder)
+    return reports.outcome_totals(spark.read.schema(found.schema).parquet(folder))
+
+
 def open_orders_in_window(spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Open orders due in the window, repeats kept."""
     return reports.open_orders(read_table(spark, data_dir, "sales_orders"), window)

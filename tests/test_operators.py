@@ -187,6 +187,15 @@ def test_receipt_stream_restarts_without_double_counting(spark):
     assert {r.orderLineId: (r.receivedQty, r.receipts) for r in rerun.collect()} == got
 
 
+def test_every_short_line_is_accounted_for(spark, small_dir):
+    from stockline.plans import reports
+
+    rows = {r.outcome: r for r in reports.shortage_report_gaps(spark, small_dir).collect()}
+    assert len(rows) == 6 and rows["reported"].lines > 0
+    assert sum(r.lines for r in rows.values()) == reports.short_lines(spark, small_dir).count()
+    assert sum(r.reportRows for r in rows.values()) == reports.shortage_report(spark, small_dir).count()
+
+
 def test_repeated_batches_count_once_and_old_totals_go(spark, tmp_path):
     from stockline.streaming.totals import latest_batch, read_totals, totals_writer
 
