@@ -122,7 +122,7 @@ def telling_words(
     entities = F.array_distinct(F.transform(_values(text), lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
     words = bound(_labelled(text), lambda t: F.struct(terms(t).alias("all"), beside(t).alias("beside")))
     seen = bound(entities, lambda e: F.when(F.size(e) > 0, F.struct(e.alias("entities"), words.alias("words"))))
-    seen = docs.select(F.col(id_col).alias("_id"), seen.alias("seen")).filter("seen is not null")
+    seen = docs.select(F.col(id_col).alias("_id"), seen.alias("seen"))
     seen = stage(seen.select("_id", "seen.entities", "seen.words.*"), "personal_data")
 
     valued = seen.select("_id", F.explode("entities").alias("entity"), "all")
