@@ -2,12 +2,13 @@
 
 Vectors gain one component that makes all of them equally long, after which
 the largest inner product belongs to the smallest Euclidean distance. The
-tree has two levels: routing vectors, and below each of them leaf pages sorted
-by the distance of their entries to that parent. A query first visits the
-routing vector nearest to it; the k-th score found there bounds the rest, and
-the triangle inequality, with the stored parent distances, skips every branch,
-leaf and entry that cannot hold a better one. Only the order of the visits and
-the work saved depend on the tree, never the result.
+tree has two levels: routing vectors with covering radii, and below each of
+them leaf pages sorted by the distance of their entries to that parent. Each
+query visits the branches in order of the smallest distance that their radii
+allow, a few more in every pass. The k-th score found so far bounds the next
+pass: a branch out of reach is never sent the query, and within a branch the
+stored parent distances skip leaves and entries. Only the order of the visits
+and the work saved depend on the tree, never the result.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from stockline.session import stage
+from stockline.session import stage, unstage
 
 #: Slack for rounding in distance bounds; scores themselves are exact.
 SLACK = 1e-6
 
+#: Each pass visits so many times the branches of the one before, so that a few passes reach all.
+GROWTH = 4
+
 ENTRIES = "branch int, distance double, id long, vector binary, bound double"
+BEST = "query_id long, rank int, vec_id long, score long"
 PAGES = "branch int, nearest double, farthest double, ids binary, distances binary, vectors binary, bounds binary"
 
 
@@ -69,12 +74,22 @@ def top_scores(
     tree = Branches(np.array([_padded(v, width) for v in sample["vector"]]).reshape(-1, width), float(longest or 0))
 
     leaves = stage(_paged(vectors.mapInPandas(tree.assign, ENTRIES), page_size), "leaves")
-    first = _visit(_paged(queries.mapInPandas(tree.assign_queries, ENTRIES), page_size), leaves, tree, k)
-    first = stage(_best(first, k), "first_visits")
-    bounds = first.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
-    bounded = queries.join(bounds, "id", "left")
-    rest = _visit(_paged(bounded.mapInPandas(tree.other_branches, ENTRIES), page_size), leaves, tree, k)
-    return _best(first.drop("rank").unionByName(rest), k)
+    tree.cover(leaves.groupBy("branch").agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")).toPandas())
+    best = stage(leaves.sparkSession.createDataFrame([], BEST), "best")
+    visited, more = 0, 1
+    while visited < branches:
+        bounds = best.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+        visits = queries.join(bounds, "id", "left").mapInPandas(tree.next_branches(visited, visited + more), ENTRIES)
+        asked = stage(_paged(visits, page_size), "asked")
+        if asked.isEmpty():
+            unstage(asked)
+            break
+        found = best.drop("rank").unionByName(_visit(asked, leaves, tree, k))
+        better = stage(_best(found, k), "best")
+        unstage(asked, best)
+        best, visited, more = better, visited + more, more * GROWTH
+    unstage(leaves)
+    return best
 
 
 def _padded(vector, width: int) -> np.ndarray:
@@ -133,43 +148,43 @@ class Branches:
         squares = (x**2).sum(axis=1)[:, None] + self.squares - 2 * x @ self.centres.T
         return np.sqrt(np.maximum(squares + (heights - self.heights) ** 2, 0))
 
-    def query_distances(self, x: np.ndarray) -> np.ndarray:
-        return self.distances(x, np.zeros((len(x), 1)))
-
-    def _nearest(self, batches, distances) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = self.matrix(batch["vector"])
-            away = distances(x)
-            branch = away.argmin(axis=1)
-            yield self._entries(batch["id"], x, branch, away[np.arange(len(x)), branch], -np.inf)
-
     @staticmethod
     def _entries(ids, x, branch, distance, bound) -> pd.DataFrame:
         return pd.DataFrame({"branch": branch, "distance": distance, "id": np.asarray(ids), "vector": [v.tobytes() for v in x], "bound": bound})
 
     def assign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Vectors below their nearest routing vector."""
-
-        def distances(x):
-            heights = np.sqrt(np.maximum(self.longest - (x**2).sum(axis=1), 0))
-            return self.distances(x, heights[:, None])
-
-        return self._nearest(batches, distances)
-
-    def assign_queries(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Queries at the branch that they visit first."""
-        return self._nearest(batches, self.query_distances)
-
-    def other_branches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Queries at all their other branches, with the score to reach."""
         for batch in batches:
             x = self.matrix(batch["vector"])
-            away = self.query_distances(x)
-            others = np.ones(away.shape, bool)
-            others[np.arange(len(x)), away.argmin(axis=1)] = False
-            row, branch = others.nonzero()
-            bound = batch["bound"].to_numpy("float64", na_value=-np.inf)
-            yield self._entries(batch["id"].to_numpy()[row], x[row], branch, away[row, branch], bound[row])
+            heights = np.sqrt(np.maximum(self.longest - (x**2).sum(axis=1), 0))
+            away = self.distances(x, heights[:, None])
+            branch = away.argmin(axis=1)
+            yield self._entries(batch["id"], x, branch, away[np.arange(len(x)), branch], -np.inf)
+
+    def cover(self, radii: pd.DataFrame) -> None:
+        """Take the ``nearest`` and ``farthest`` entry of each branch; one without entries is never visited."""
+        self.nearest, self.farthest = np.full(len(self.centres), np.inf), np.full(len(self.centres), -np.inf)
+        self.nearest[radii["branch"]], self.farthest[radii["branch"]] = radii["nearest"], radii["farthest"]
+
+    def next_branches(self, start: int, end: int):
+        """Queries at the branches from place ``start`` to ``end`` of their order that may hold a better score.
+
+        Sums over whole numbers are exact, so every pass finds the same order.
+        """
+
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                x = self.matrix(batch["vector"])
+                away = self.distances(x, np.zeros((len(x), 1)))
+                least = np.maximum(np.maximum(away - self.farthest, self.nearest - away), 0)
+                bound = batch["bound"].to_numpy("float64", na_value=-np.inf)
+                branch = np.lexsort((away, least))[:, start:end]
+                least = np.take_along_axis(least, branch, axis=1)
+                row, place = (np.isfinite(least) & (least <= self.reach(x, bound)[:, None])).nonzero()
+                branch = branch[row, place]
+                yield self._entries(batch["id"].to_numpy()[row], x[row], branch, away[row, branch], bound[row])
+
+        return choose
 
     def reach(self, x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The distance within which each query's better scores lie."""
