@@ -28,17 +28,23 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
 
 
 def running_total(df: DataFrame, group: str, order: list[Column], value: str, name: str = "total", partitions: int | None = None) -> DataFrame:
-    """Add the sum of ``value`` over the rows of the same ``group`` up to and including each row.
+    """Add the sum of ``value`` over the rows of the same ``group`` up to and including each row."""
+    return running_totals(df, group, order, {name: value}, partitions)
+
+
+def running_totals(df: DataFrame, group: str, order: list[Column], values: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Add a running sum within ``group`` for each new column name and the column that it sums.
 
     Rows are range-partitioned by group and order and written once, so that a
     group of any size is spread over tasks; sums run within each part, and a
-    part starts from the total of the group's parts before it. ``group`` and
-    ``value`` must not be null, and ``order`` has to tell a group's rows apart.
+    part starts from the totals of the group's parts before it. ``group`` and
+    the values must not be null, and ``order`` has to tell a group's rows apart.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = stage(df.repartitionByRange(n, F.col(group), *order).withColumn("__part", F.spark_partition_id()), "placed")
-    parts = placed.groupBy(group, "__part").agg(F.sum(value).alias("__sum"))
-    offsets = parts.select(group, "__part", (F.sum("__sum").over(Window.partitionBy(group).orderBy("__part")) - F.col("__sum")).alias("__offset"))
+    parts = placed.groupBy(group, "__part").agg(*[F.sum(value).alias(f"__{name}") for name, value in values.items()])
+    earlier = Window.partitionBy(group).orderBy("__part")
+    offsets = parts.select(group, "__part", *[(F.sum(f"__{name}").over(earlier) - F.col(f"__{name}")).alias(f"__{name}") for name in values])
     within = Window.partitionBy(group, "__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = placed.withColumn(name, F.sum(value).over(within)).join(offsets, [group, "__part"])
-    return summed.withColumn(name, F.col(name) + F.col("__offset")).select(*df.columns, name)
+    summed = placed.withColumns({name: F.sum(value).over(within) for name, value in values.items()}).join(offsets, [group, "__part"])
+    return summed.select(*df.columns, *[(F.col(name) + F.col(f"__{name}")).alias(name) for name in values])

@@ -8,13 +8,15 @@ with very many lines is worked on by many tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockline.functions.columns import floored_shortage, is_open, is_short, shortage
-from stockline.operators.joins import running_total
+from stockline.operators.joins import running_total, running_totals
 from stockline.operators.stock import current_stock, unambiguous
+from stockline.session import stage
 from stockline.spec import ORDER_LINES
 
 Dataset = Mapping[str, DataFrame]
@@ -33,6 +35,38 @@ def share_out(claims: DataFrame, available: DataFrame, order: list[Column], name
     return totals.join(available, "productId", "left").select(*claims.columns, given.alias(name))
 
 
+def served_whole(claims: DataFrame, order: list[Column]) -> DataFrame:
+    """The ``orderId`` of orders that get all they want, when each takes all or nothing in its turn.
+
+    ``claims`` has one row per order and product: ``orderId, productId,
+    wanted, units`` (what the product has to give, the same on all its rows)
+    and the columns of ``order``, which puts whole orders in turn. ``wanted``
+    is positive.
+
+    Whether an order is served depends on all orders before it, yet most can be
+    decided at once: one is served if it fits even after everything that
+    undecided orders before it want, and fails if it doesn't fit after what
+    served orders before it took. Each pass decides these and leaves the rest
+    to the next. The first order left is always decided, and as the units left
+    shrink with every pass, few passes are needed.
+    """
+    hopeless = claims.groupBy("orderId").agg(F.bool_or(F.coalesce(F.col("wanted") > F.col("units"), F.lit(True))).alias("fails")).where("fails")
+    waiting = claims.join(hopeless, "orderId", "left_anti").withColumns({"taken": F.lit(0).cast("bigint"), "served": F.lit(False)})
+    served = []
+    while True:
+        # Orders served in the last pass are still there: those after them learn what they took.
+        sure = waiting.withColumn("sure", F.when(F.col("served"), F.col("wanted")).otherwise(0))
+        totals = running_totals(sure, "productId", order, {"all_before": "wanted", "sure_before": "sure"}).where("NOT served")
+        verdicts = totals.groupBy("orderId").agg(
+            F.bool_and(F.expr("taken + all_before <= units")).alias("fits"), F.bool_or(F.expr("taken + sure_before + wanted > units")).alias("fails")
+        )
+        left = totals.join(verdicts.where("NOT fails"), "orderId").withColumns({"taken": F.expr("taken + sure_before"), "served": F.col("fits")})
+        waiting = stage(left.select(*waiting.columns), "waiting")
+        served.append(waiting.where("served").select("orderId").distinct())
+        if waiting.where("NOT served").isEmpty():
+            return reduce(DataFrame.union, served)
+
+
 def _due_orders(orders: DataFrame) -> DataFrame:
     """The IDs of open orders with their earliest due instant."""
     return orders.where(is_open()).groupBy("orderId").agg(F.min("dueAt").alias("dueAt"))
@@ -63,6 +97,21 @@ def allocate_free_stock(ds: Dataset) -> DataFrame:
     )
 
 
+def complete_orders_from_stock(ds: Dataset) -> DataFrame:
+    """Which short open orders free stock completes in full, earliest due first, each unit promised once.
+
+    Columns: orderId, dueAt, shortageQty (of all the order's short lines),
+    completed. An order that stock can't complete takes nothing. Equal lines
+    count once; an order with a short line without a product isn't completed.
+    """
+    short = ds["order_lines"].distinct().where(is_short()).join(_due_orders(ds["sales_orders"]), "orderId")
+    wanted = short.groupBy("orderId", "dueAt", "productId").agg(F.sum(shortage()).alias("wanted"))
+    claims = stage(wanted.join(free_stock(ds), "productId", "left"), "claims")
+    completed = served_whole(claims, [F.col("dueAt").asc_nulls_last(), F.col("orderId")]).withColumn("completed", F.lit(True))
+    orders = claims.groupBy("orderId", "dueAt").agg(F.sum("wanted").alias("shortageQty"))
+    return orders.join(completed, "orderId", "left").select("orderId", "dueAt", "shortageQty", F.coalesce("completed", F.lit(False)).alias("completed"))
+
+
 def release_overbooked_stock(ds: Dataset) -> DataFrame:
     """What lines of open orders give back where a product has more units allocated than in stock, latest due first.
 

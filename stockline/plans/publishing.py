@@ -80,7 +80,8 @@ def gate_open(summary: DataFrame) -> bool:
     return summary.isEmpty()
 
 
-def _sizes(spark: SparkSession, data_dir: str) -> generate.Sizes:
+def generated_sizes(spark: SparkSession, data_dir: str) -> generate.Sizes:
+    """Sizes of generated scenarios that are like those of the tables."""
     return generate.sizes_like(read_dataset(spark, data_dir, ["suppliers", "products", "sales_orders"]))
 
 
@@ -93,12 +94,12 @@ def seed(spark: SparkSession, scenario: str, sizes: generate.Sizes, namespace: s
 def seed_and_publish(spark: SparkSession, data_dir: str, scenario: str = "initial", owner: str = DEFAULT_OWNER) -> DataFrame:
     """Generate a scenario sized like the tables, validate it and publish it in create mode."""
     ns = fresh_namespace(spark)
-    return seed(spark, scenario, _sizes(spark, data_dir), ns, owner, "create", CONFIRMATION)
+    return seed(spark, scenario, generated_sizes(spark, data_dir), ns, owner, "create", CONFIRMATION)
 
 
 def scenario_reset(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     """Publish the replenished scenario, then reset the namespace to the initial one."""
-    sizes = _sizes(spark, data_dir)
+    sizes = generated_sizes(spark, data_dir)
     ns = fresh_namespace(spark)
     seed(spark, "replenished", sizes, ns, owner, "create", CONFIRMATION)
     return reset(spark, sizes, ns, owner, CONFIRMATION)
@@ -155,6 +156,15 @@ def ingest_raw_receipts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return typed_receipts(read_table(spark, data_dir, "receipts"))
 
 
+def expect_report(report: DataFrame, scenario: str, sizes: generate.Sizes, window: Window) -> DataFrame:
+    """Compare a report in order with the rows that a scenario must give; fails when any position is unmatched."""
+    expected = generate.expected_report(report.sparkSession, scenario, sizes, window)
+    diff = stage(ordered_diff(report, expected, ["orderId", "orderLineId"]), "acceptance")
+    if not diff.where(~F.col("equal")).isEmpty():
+        raise AssertionError("shortage report differs from the expected rows")
+    return diff
+
+
 def shortage_acceptance_run(
     spark: SparkSession, data_dir: str, scenario: str = "initial", owner: str = DEFAULT_OWNER, window: Window = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -162,15 +172,10 @@ def shortage_acceptance_run(
 
     Fails when any position is unmatched; otherwise returns the comparison.
     """
-    sizes = _sizes(spark, data_dir)
+    sizes = generated_sizes(spark, data_dir)
     ns = fresh_namespace(spark)
     seed(spark, scenario, sizes, ns, owner, "create", CONFIRMATION)
-    published = catalog.open_dataset(spark, ns, views=False)
-    actual = shortage_report(published, window)
-    expected = generate.expected_report(spark, scenario, sizes, window)
-    diff = stage(ordered_diff(actual, expected, ["orderId", "orderLineId"]), "acceptance")
-    if not diff.where(~F.col("equal")).isEmpty():
-        raise AssertionError("shortage report differs from the expected rows")
+    diff = expect_report(shortage_report(catalog.open_dataset(spark, ns, views=False), window), scenario, sizes, window)
     return diff.select(
         F.col("position").cast("bigint"),
         *[F.col(f"actual_{c}").alias(c) for c in REPORT_COLUMNS],
@@ -180,7 +185,7 @@ def shortage_acceptance_run(
 
 def acceptance_diff(spark: SparkSession, data_dir: str, scenario: str = "initial", window: Window = DEFAULT_WINDOW) -> DataFrame:
     """Position-by-position comparison of the report over a generated scenario with its expected rows."""
-    sizes = _sizes(spark, data_dir)
+    sizes = generated_sizes(spark, data_dir)
     ds = generate.generate(spark, scenario, sizes)
     expected = generate.expected_report(spark, scenario, sizes, window)
     diff = ordered_diff(shortage_report(ds, window), expected, ["orderId", "orderLineId"])

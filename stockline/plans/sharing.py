@@ -1,4 +1,4 @@
-"""Jobs that move stock between order lines and republish them."""
+"""Jobs that share out stock among orders and republish lines that change."""
 
 from __future__ import annotations
 
@@ -36,3 +36,8 @@ def allocate_free_stock(spark: SparkSession, data_dir: str, owner: str = DEFAULT
 def release_overbooked_stock(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     """Take back what open orders hold beyond the stock, latest due first, and republish the lines."""
     return _republished(spark, data_dir, owner, sharing.release_overbooked_stock, "-releasedQty")
+
+
+def complete_orders_from_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short open orders and whether free stock can complete them in full, earliest due first."""
+    return sharing.complete_orders_from_stock(read_dataset(spark, data_dir, ["order_lines", "sales_orders", "inventory"]))

@@ -11,7 +11,7 @@ from stockline.operators.checks import validate_dataset
 from stockline.operators.joins import running_total
 from stockline.spec import TABLES
 
-from tests.fixtures import demo, instant
+from tests.fixtures import UTC, demo, instant
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,40 @@ def test_overbooked_stock_is_taken_from_the_latest_due_lines(busy):
     assert got == want and want
 
 
+def test_orders_are_completed_in_turn_or_take_nothing(busy, table):
+    ds, orders, lines, stock = busy
+    # Few lines an order, one without a product, one repeated: some orders fit and leave units to later ones.
+    lines = [*lines[:150], ("L600", "O1", None, 2, 1, 1)]
+    free = {p: max(qty - sum(l[4] for l in lines if l[2] == p), 0) for p, qty in stock.items()}
+    due = {order: at for order, _, at in orders}
+    want = {}
+    for order in sorted({l[1] for l in lines}, key=lambda o: (due[o] or instant("2030-01-01T00:00:00Z"), o)):
+        needs = {}
+        for _, _, product, asked, held, _ in (l for l in lines if l[1] == order):
+            needs[product] = needs.get(product, 0) + asked - held
+        done = all(free.get(p, 0) >= n for p, n in needs.items())
+        for p in needs if done else ():
+            free[p] -= needs[p]
+        want[order] = (due[order], sum(needs.values()), done)
+    got = sharing.complete_orders_from_stock(dict(ds, order_lines=table("order_lines", *lines, lines[0])))
+    got = {r.orderId: (r.dueAt and r.dueAt.astimezone(UTC), r.shortageQty, r.completed) for r in got.collect()}
+    assert got == want and {d for *_, d in want.values()} == {True, False}
+
+
+def test_all_or_nothing_takes_several_passes(spark):
+    rng = random.Random(2)
+    free = {"a": 60, "b": 45, "c": 30}
+    claims = [(i, p, rng.randrange(1, 12), free[p]) for i in range(120) for p in rng.sample("abc", rng.randrange(1, 4))]
+    left, want = dict(free), set()
+    for i in range(120):
+        needs = {p: n for j, p, n, _ in claims if j == i}
+        if all(n <= left[p] for p, n in needs.items()):
+            want.add(i)
+            left = {p: left[p] - needs.get(p, 0) for p in left}
+    df = spark.createDataFrame(claims, "orderId long, productId string, wanted long, units long")
+    assert {r.orderId for r in sharing.served_whole(df, [F.col("orderId")]).collect()} == want
+
+
 def test_running_totals_cross_parts(spark):
     rows = [(("hot", "b", "c")[i % 7 if i % 7 < 3 else 0], i, i % 5) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, i int, v int")
