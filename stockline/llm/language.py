@@ -32,10 +32,11 @@ class LanguageModel:
     """Word and n-gram frequencies per language.
 
     ``counts`` has a row per word of ``words`` and a column per language.
-    Scores of up to ``max_cached`` words are remembered.
+    Scores of up to ``max_cached`` other words are remembered; every worker
+    process has its own copy, so they are few.
     """
 
-    def __init__(self, languages: list[str], words: list[str], counts: np.ndarray, max_cached: int = 300_000) -> None:
+    def __init__(self, languages: list[str], words: list[str], counts: np.ndarray, max_cached: int = 30_000) -> None:
         self.languages = languages
         self.max_cached = max_cached
         self.words, self.word_logs = dict(zip(words, range(len(words)))), self._logarithms(counts)
@@ -55,9 +56,8 @@ class LanguageModel:
         smoothed = counts + 0.5
         return np.log(smoothed / smoothed.sum(axis=0))
 
-    def word_scores(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return self.word_logs[known]
+    def unseen_scores(self, word: str) -> np.ndarray:
+        """Scores of a word that was never seen."""
         for n in range(LONGEST_GRAM, 0, -1):
             index = self.grams[n - 1]
             if found := [index[g] for g in grams(word, n) if g in index]:
@@ -72,11 +72,17 @@ class LanguageModel:
         if len(self.cache) > self.max_cached:
             self.cache.clear()
         total = np.zeros(len(self.languages))
+        known: dict[int, int] = {}
         for word, times in Counter(words).items():
+            if (place := self.words.get(word)) is not None:
+                known[place] = times
+                continue
             scores = self.cache.get(word)
             if scores is None:
-                scores = self.cache[word] = self.word_scores(word)
+                scores = self.cache[word] = self.unseen_scores(word)
             total += times * scores
+        if known:
+            total += np.array([*known.values()], float) @ self.word_logs[[*known]]
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

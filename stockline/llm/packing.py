@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stockline.llm.byte_level import SPLIT_PATTERN
+from stockline.llm.words import portions
 from stockline.session import stage
 
 
@@ -40,7 +41,7 @@ def tokenise(docs: DataFrame, tokens: list[bytes], end_id: int, id_col: str = "d
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, part, place = _encoding(shared.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.iloc[part] for whole in batches for part in portions(whole["text"])):
             ids = [encoding.encode_to_numpy(t or "", disallowed_special=()).astype("<u4").tobytes() + end for t in batch["text"]]
             sizes = np.array([len(i) // 4 for i in ids], "int64")
             yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "place": place + sizes.cumsum() - sizes, "size": sizes, "ids": ids})
