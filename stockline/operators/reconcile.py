@@ -8,18 +8,43 @@ from pyspark.sql import functions as F
 from stockline.operators.joins import global_rank
 
 
-def multiset_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Rows whose number of copies differs, in one signed-count pass.
+def _row_hashes(cols: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row. A hash skips nulls, so where they stand is hashed too."""
+    row = [*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]]
+    return [F.xxhash64(*row), F.xxhash64(F.lit("second"), *row)]
+
+
+def _differing_parts(signed: DataFrame, cols: list[str]) -> DataFrame:
+    """The ``__part`` of rows, by hash, in which the hashes of both sides don't cancel out."""
+    halves = {}
+    for i, name in enumerate(("__first", "__second")):
+        # Halves of 32 bits can be summed without an overflow.
+        halves[f"__low{i}"] = F.col(name).bitwiseAND(F.lit(2**32 - 1))
+        halves[f"__high{i}"] = F.shiftright(name, 32)
+    sums = signed.groupBy("__part").agg(F.sum("__s").alias("__rows"), *[F.sum(F.col("__s") * half).alias(name) for name, half in halves.items()])
+    return sums.where(" OR ".join(f"{name} != 0" for name in ("__rows", *halves))).select("__part")
+
+
+def multiset_diff(actual: DataFrame, expected: DataFrame, parts: int = 1024) -> DataFrame:
+    """Rows whose number of copies differs, by signed counts.
 
     ``side`` is ``missing`` when expected holds more copies, ``extra`` when
     actual does; ``copies`` is the absolute difference. Grouping treats
     nulls as equal, so null values compare equal.
+
+    Rows fall into ``parts`` by a hash, and only those of parts whose summed
+    128-bit row hashes differ are moved and counted. Equal tables thus cost one
+    scan of each and no shuffle of rows; that differing rows cancel out in
+    all sums is as good as impossible.
     """
     cols = expected.columns
     if sorted(actual.columns) != sorted(cols):
         raise ValueError(f"column sets differ: {actual.columns} vs {cols}")
-    signed = actual.select(*cols, F.lit(1).alias("__s")).unionByName(expected.select(*cols, F.lit(-1).alias("__s")))
-    d = signed.groupBy(*cols).agg(F.sum("__s").alias("__d")).where(F.col("__d") != 0)
+    both = actual.select(*cols, F.lit(1).alias("__s")).unionByName(expected.select(*cols, F.lit(-1).alias("__s")))
+    first, second = _row_hashes(cols)
+    signed = both.withColumns({"__first": first, "__second": second}).withColumn("__part", F.pmod("__first", F.lit(parts)))
+    differing = F.broadcast(_differing_parts(signed, cols))
+    d = signed.join(differing, "__part", "left_semi").groupBy(*cols).agg(F.sum("__s").alias("__d")).where(F.col("__d") != 0)
     return d.select(
         F.when(F.col("__d") > 0, "extra").otherwise("missing").alias("side"),
         *cols,
@@ -87,9 +112,7 @@ def multiset_checksum(df: DataFrame) -> DataFrame:
     with negligible probability. It is a single pass with partial
     aggregation and no shuffle of rows, for tables too large to diff.
     """
-    cols = [F.col(c) for c in df.columns]
-    first = F.xxhash64(*cols).cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    first, second = [h.cast("decimal(38,0)") for h in _row_hashes(df.columns)]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(first), F.lit(0).cast("decimal(38,0)")).alias("h1"),

@@ -16,7 +16,7 @@ from stockline.operators.generate import Sizes
 from stockline.operators.graph import shortage_match
 from stockline.operators.reports import shortage_report
 from stockline.plans.publishing import DEFAULT_OWNER, expect_report, generated_sizes, seed, store_graph
-from stockline.session import fresh_namespace
+from stockline.session import fresh_namespace, stage
 from stockline.sources import catalog
 from stockline.sources.catalog import CONFIRMATION, PublishRefused
 from stockline.sources.tables import read_dataset
@@ -60,15 +60,15 @@ def run_scenarios(spark: SparkSession, sizes: Sizes, namespace: str, owner: str,
     Fails if a report differs from the rows that its scenario must give.
     """
     rows = []
-    for stage, scenario in enumerate(("initial", "replenished", "initial"), 1):
-        mode = "create" if stage == 1 else "replace"
+    for number, scenario in enumerate(("initial", "replenished", "initial"), 1):
+        mode = "create" if number == 1 else "replace"
         seed(spark, scenario, sizes, namespace, owner, mode, CONFIRMATION)
         report = shortage_report(catalog.open_dataset(spark, namespace, views=False), window)
         expect_report(report, scenario, sizes, window)
         in_graph = lambda: _total(shortage_match(stored_vertices(spark, namespace), window))
-        before = in_graph() if stage > 1 else None
+        before = in_graph() if number > 1 else None
         rebuild_graph(spark, namespace, owner, CONFIRMATION, mode)
-        rows.append((stage, scenario, _total(report), before, in_graph()))
+        rows.append((number, scenario, _total(report), before, in_graph()))
     return spark.createDataFrame(rows, "stage bigint, scenario string, tableQty bigint, graphBeforeQty bigint, graphAfterQty bigint")
 
 
@@ -91,7 +91,7 @@ def resume_publish(spark: SparkSession, ds: Mapping[str, DataFrame], namespace:
     """
     catalog.publish(ds, namespace, owner, "create", CONFIRMATION)
     rebuild_graph(spark, namespace, owner, CONFIRMATION, "create")
-    distinct = {name: df.distinct() for name, df in ds.items()}
+    distinct = {name: stage(df.distinct(), name) for name, df in ds.items()}
 
     def break_off(name: str) -> None:
         if name == last:

@@ -6,12 +6,12 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from stockline.operators import analytics, merge, reconcile, receipts
+from stockline.operators import allocation, analytics, merge, reconcile, receipts
 from stockline.operators.components import connected_orders
 from stockline.operators.joins import global_rank
 from stockline.session import fresh_path
 from stockline.sources.tables import SchemaMismatch, conform
-from stockline.spec import ORDER_LINES, RECEIPTS
+from stockline.spec import INVENTORY, ORDER_LINES, RECEIPTS
 from stockline.streaming import receipts as receipt_streams
 
 UTC = timezone.utc
@@ -64,6 +64,34 @@ def test_multiset_diff_counts_copies_and_nulls(spark):
     assert reconcile.multiset_diff(a, a).isEmpty()
 
 
+def test_multiset_diff_of_equal_tables_moves_no_rows(spark):
+    a = spark.range(1000).select(F.col("id").alias("a"), F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("b"))
+    diff = reconcile.multiset_diff(a, a.orderBy("b"))
+    assert diff.collect() == []
+    final = diff._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "EmptyRelation" in final and "hashpartitioning(a" not in final
+
+
+def test_multiset_diff_and_checksum_see_where_nulls_stand(spark):
+    a = spark.createDataFrame([("x", None)], "a string, b string")
+    e = spark.createDataFrame([(None, "x")], "a string, b string")
+    assert sorted(r.side for r in reconcile.multiset_diff(a, e).collect()) == ["extra", "missing"]
+    assert not reconcile.checksums_equal(a, e)
+
+
+def test_replenished_stock_reads_the_lines_once(spark):
+    lines = spark.createDataFrame([("L1", "O1", "P1", 5, 1, 4), ("L2", "O1", "P1", 5, 5, 0)], ORDER_LINES.schema)
+    stock = spark.createDataFrame([("I1", "P1", "W1", 6, None)], INVENTORY.schema)
+    at = datetime(2026, 9, 14, 2, tzinfo=timezone.utc)
+    feed = spark.createDataFrame(
+        [(1, "L1", 3, "2026-09-14T01:00:00Z", at), (2, "L9", 7, "2026-09-14T01:00:00Z", at), (3, None, 7, "2026-09-14T01:00:00Z", at)], RECEIPTS.schema
+    )
+    new_lines, new_stock = allocation.replenish({"order_lines": lines, "inventory": stock}, feed)
+    assert sorted((r.orderLineId, r.allocatedQty, r.shortageQty) for r in new_lines.collect()) == [("L1", 4, 1), ("L2", 5, 0)]
+    assert [r.onHandQty for r in new_stock.collect()] == [9]
+    assert new_stock._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [orderLineId") == 1
+
+
 def test_ordered_diff_positions(spark):
     a = spark.createDataFrame([("O1", "L1"), ("O2", "L2")], "orderId string, orderLineId string")
     e = spark.createDataFrame([("O1", "L1"), ("O2", "L3"), ("O3", "L4")], "orderId string, orderLineId string")
