@@ -121,12 +121,13 @@ def release_overbooked_stock(ds: Dataset) -> DataFrame:
     """
     units = lambda c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))
     lines = unambiguous(ds["order_lines"]).where(F.col("productId").isNotNull())
-    booked = lines.join(_due_orders(ds["sales_orders"]), "orderId").select("orderLineId", "orderId", "productId", "dueAt", units("allocatedQty").alias("wanted"))
+    holding = lines.withColumn("wanted", units("allocatedQty")).where("wanted > 0")
+    booked = stage(holding.join(_due_orders(ds["sales_orders"]), "orderId").select("orderLineId", "orderId", "productId", "dueAt", "wanted"), "booked")
     stock = current_stock(ds["inventory"]).groupBy("productId").agg(F.sum(units("onHandQty")).alias("stock"))
     surplus = (F.col("booked") - F.coalesce("stock", F.lit(0))).alias("units")
     over = booked.groupBy("productId").agg(F.sum("wanted").alias("booked")).join(stock, "productId", "left").select("productId", surplus).where("units > 0")
     order = [F.col("dueAt").desc_nulls_first(), F.col("orderId").desc(), F.col("orderLineId").desc()]
-    giving = booked.where("wanted > 0").join(over.select("productId"), "productId", "left_semi")
+    giving = booked.join(over.select("productId"), "productId", "left_semi")
     released = share_out(giving, over, order, "releasedQty").where("releasedQty > 0")
     return released.select("orderLineId", "orderId", "productId", "releasedQty", (F.col("wanted") - F.col("releasedQty")).alias("allocatedQty"))
 
