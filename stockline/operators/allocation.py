@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockline.functions.columns import floored_shortage, is_open, padded_id
 from stockline.functions.window import utc
 from stockline.operators.joins import global_rank
-from stockline.operators.receipts import usable_receipts
+from stockline.operators.receipts import countable_receipts
 from stockline.spec import INVENTORY, ORDER_LINES
 
 Dataset = Mapping[str, DataFrame]
@@ -64,51 +64,63 @@ def inventory_snapshot(
     )
 
 
-def replenish(ds: Dataset, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply received units to line allocations and to their products' stock.
+def with_received(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``lines`` with the units of their counted receipts and the latest receipt time; null without any.
 
-    Returns ``(order_lines, inventory)``. Each line gains the units of its
-    counted receipts (a null allocation stays null) and its shortage is
-    recomputed; excess is not capped. Each product's stock row with the
-    smallest inventoryId (all its copies) gains the units received for the
-    product's lines and is stamped with the latest receipt time.
+    The columns ``received`` and ``lastAt`` are what ``replenished_lines``,
+    ``replenished_stock`` and ``received_lines`` need. Receipts of unknown
+    lines drop out here.
     """
-    lines = ds["order_lines"]
-    counted = usable_receipts(receipts, lines)
-    per_line = counted.groupBy("orderLineId").agg(
-        F.sum("qty").cast("bigint").alias("__received"), F.max("receivedAt").alias("__lastAt")
+    per_line = countable_receipts(receipts).groupBy("orderLineId").agg(
+        F.sum("qty").cast("bigint").alias("received"), F.max("receivedAt").alias("lastAt")
     )
-    new_lines = (
-        lines.join(per_line, "orderLineId", "left")
-        .withColumn("allocatedQty", F.col("allocatedQty") + F.coalesce("__received", F.lit(0).cast("bigint")))
-        .withColumn("shortageQty", floored_shortage())
-        .select(*ORDER_LINES.column_names)
-    )
-    line_products = lines.select("orderLineId", "productId").where(F.col("productId").isNotNull()).distinct()
+    return lines.join(per_line, "orderLineId", "left").select(*ORDER_LINES.column_names, "received", "lastAt")
+
+
+def replenished_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their received units allocated and the shortage recomputed."""
+    allocated = F.col("allocatedQty") + F.coalesce("received", F.lit(0).cast("bigint"))
+    return lines.withColumn("allocatedQty", allocated).withColumn("shortageQty", floored_shortage()).select(*ORDER_LINES.column_names)
+
+
+def replenished_stock(inventory: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stock rows with the units received for their products' lines."""
+    arrived = lines.where(F.col("received").isNotNull() & F.col("productId").isNotNull())
     per_product = (
-        counted.join(line_products, "orderLineId")
+        arrived.select("orderLineId", "productId", "received", "lastAt").distinct()
         .groupBy("productId")
-        .agg(F.sum("qty").cast("bigint").alias("__received"), F.max("receivedAt").alias("__lastAt"))
+        .agg(F.sum("received").cast("bigint").alias("__received"), F.max("lastAt").alias("__lastAt"))
     )
-    inventory = ds["inventory"]
     first_row = inventory.groupBy("productId").agg(F.min("inventoryId").alias("inventoryId"))
     targets = first_row.join(per_product, "productId")
-    new_inventory = (
+    return (
         inventory.join(targets, ["productId", "inventoryId"], "left")
         .withColumn("onHandQty", F.when(F.col("__received").isNull(), F.col("onHandQty")).otherwise(F.col("onHandQty") + F.col("__received")))
         .withColumn("snapshotAt", F.coalesce("__lastAt", "snapshotAt"))
         .select(*INVENTORY.column_names)
     )
-    return new_lines, new_inventory
 
 
-def replenish_changes(ds: Dataset, receipts: DataFrame) -> DataFrame:
-    """Lines whose allocation a replenishment changes: orderLineId and the new
+def received_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose allocation received units change: orderLineId and the new
     allocation and shortage. Every row of a repeated line key is listed."""
-    keys = usable_receipts(receipts, ds["order_lines"]).select("orderLineId").distinct()
-    new_lines, _ = replenish(ds, receipts)
-    return (
-        new_lines.join(keys, "orderLineId", "left_semi")
-        .where(F.col("allocatedQty").isNotNull())
-        .select("orderLineId", "allocatedQty", "shortageQty")
-    )
+    changed = replenished_lines(lines.where(F.col("received").isNotNull() & F.col("allocatedQty").isNotNull()))
+    return changed.select("orderLineId", "allocatedQty", "shortageQty")
+
+
+def replenish(ds: Dataset, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply received units to line allocations and to their products' stock.
+
+    Returns ``(order_lines, inventory)``. Each line gains the units of its
+    counted receipts (a null allocation stays null) and its shortage is
+    recomputed; excess is not capped. Each product's stock row with the
+    smallest inventoryId (all its copies) gains the units received for the
+    product's lines and is stamped with the latest receipt time.
+    """
+    lines = with_received(ds["order_lines"], receipts)
+    return replenished_lines(lines), replenished_stock(ds["inventory"], lines)
+
+
+def replenish_changes(ds: Dataset, receipts: DataFrame) -> DataFrame:
+    """Lines whose allocation a replenishment changes, as ``received_lines`` lists them."""
+    return received_lines(with_received(ds["order_lines"], receipts))

@@ -60,17 +60,17 @@ def late_receipts(receipts: DataFrame, threshold: timedelta = timedelta(hours=24
     )
 
 
-def usable_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Receipts that count: once per ID, positive quantity, a parsable time and an
-    order line that exists exactly. ``receivedAt`` may be text or already an
+def countable_receipts(receipts: DataFrame) -> DataFrame:
+    """Receipts that count if their order line exists: once per ID, with a positive
+    quantity and a parsable time. ``receivedAt`` may be text or already an
     instant. Columns: receiptId, orderLineId, qty, receivedAt (instant)."""
-    keys = lines.select("orderLineId").where(F.col("orderLineId").isNotNull()).distinct()
     once = dedupe_receipts(receipts)
     if isinstance(receipts.schema["receivedAt"].dataType, T.StringType):
         once = once.withColumn("receivedAt", iso_instant("receivedAt"))
-    return (
-        once
-        .where((F.col("qty") > 0) & F.col("receivedAt").isNotNull())
-        .join(keys, "orderLineId", "left_semi")
-        .select("receiptId", "orderLineId", "qty", "receivedAt")
-    )
+    return once.where((F.col("qty") > 0) & F.col("receivedAt").isNotNull()).select("receiptId", "orderLineId", "qty", "receivedAt")
+
+
+def usable_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The countable receipts whose order line exists exactly."""
+    keys = lines.select("orderLineId").where(F.col("orderLineId").isNotNull()).distinct()
+    return countable_receipts(receipts).join(keys, "orderLineId", "left_semi").select("receiptId", "orderLineId", "qty", "receivedAt")

@@ -16,7 +16,6 @@ from stockline.functions.window import DEFAULT_WINDOW, Window
 from stockline.operators import allocation, generate
 from stockline.operators.checks import ValidationError, assert_valid, validate_dataset, violation_summary
 from stockline.operators.graph import PropertyGraph
-from stockline.operators.receipts import usable_receipts
 from stockline.operators.reconcile import multiset_diff, ordered_diff
 from stockline.operators.reports import REPORT_COLUMNS, shortage_report
 from stockline.session import fresh_namespace, fresh_path, stage
@@ -122,23 +121,17 @@ def replenish_published(
     """
     catalog.check_request("replace", DATASET_TABLES, namespace, confirmation, owner)
     ds = catalog.open_dataset(spark, namespace, views=False)
-    lines, inventory = allocation.replenish(ds, receipts)
-    keys = stage(usable_receipts(receipts, ds["order_lines"]).select("orderLineId").distinct(), "received_lines")
+    lines = stage(allocation.with_received(ds["order_lines"], receipts), "order_lines")
     staged = dict(ds)
-    staged["order_lines"] = stage(lines, "order_lines")
-    staged["inventory"] = stage(inventory, "inventory")
+    staged["order_lines"] = allocation.replenished_lines(lines)
+    staged["inventory"] = stage(allocation.replenished_stock(ds["inventory"], lines), "inventory")
     report = stage(validate_dataset(staged), "violations")
     if gate and not report.isEmpty():
         raise ValidationError("replenished dataset violates data rules; not published")
     unchanged = {n: stage(staged[n], n) for n in ("suppliers", "products", "sales_orders")}
     staged.update(unchanged)
     catalog.publish(staged, namespace, owner, "replace", confirmation)
-    changed = (
-        staged["order_lines"].join(keys, "orderLineId", "left_semi")
-        .where(F.col("allocatedQty").isNotNull())
-        .select("orderLineId", "allocatedQty", "shortageQty")
-    )
-    return changed, report
+    return allocation.received_lines(lines), report
 
 
 def replenish_and_publish(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
