@@ -68,8 +68,13 @@ def readback_diff(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER
 
 
 def publish_validated(ds: Mapping[str, DataFrame], namespace: str, owner: str, mode: str, confirmation: str, **kw) -> DataFrame:
-    """Publish only a dataset that passes every data rule; otherwise refuse before writing."""
+    """Publish only a dataset that passes every data rule; otherwise refuse before writing.
+
+    The rows are computed once, into the work folder: the rules and the
+    publisher read them many times.
+    """
     catalog.check_request(mode, list(ds), namespace, confirmation, owner)
+    ds = {name: stage(df, name) for name, df in ds.items()}
     assert_valid(validate_dataset(ds))
     return catalog.publish(ds, namespace, owner, mode, confirmation, **kw)
 
