@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockline.functions.columns import floored_shortage, is_open, is_short, shortage
+from stockline.functions.columns import floored_shortage, is_short, shortage
 from stockline.operators.joins import running_total, running_totals
-from stockline.operators.stock import current_stock, unambiguous
+from stockline.operators.stock import current_stock, lines_by_order, unambiguous
 from stockline.session import stage
 from stockline.spec import ORDER_LINES
 
@@ -67,16 +67,10 @@ def served_whole(claims: DataFrame, order: list[Column]) -> DataFrame:
             return reduce(DataFrame.union, served)
 
 
-def _due_orders(orders: DataFrame) -> DataFrame:
-    """The IDs of open orders with their earliest due instant."""
-    return orders.where(is_open()).groupBy("orderId").agg(F.min("dueAt").alias("dueAt"))
-
-
-def free_stock(ds: Dataset) -> DataFrame:
-    """``productId, units``: stock less what lines of open orders hold, for products with such lines; at least 0."""
-    open_orders = ds["sales_orders"].where(is_open()).select("orderId")
-    held = ds["order_lines"].distinct().join(open_orders, "orderId", "left_semi").groupBy("productId").agg(F.sum("allocatedQty").alias("held"))
-    stock = current_stock(ds["inventory"]).groupBy("productId").agg(F.sum("onHandQty").alias("stock"))
+def free_stock(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """``productId, units``: stock less what ``lines`` hold, for products with such lines; at least 0."""
+    held = lines.groupBy("productId").agg(F.sum("allocatedQty").alias("held"))
+    stock = current_stock(inventory).groupBy("productId").agg(F.sum("onHandQty").alias("stock"))
     left = F.coalesce("stock", F.lit(0)) - F.coalesce("held", F.lit(0))
     return held.join(stock, "productId", "left").select("productId", F.greatest(left, F.lit(0)).alias("units"))
 
@@ -88,10 +82,11 @@ def allocate_free_stock(ds: Dataset) -> DataFrame:
     remainingQty. Lines without a product, without a key, or whose key
     differing lines share are not served; lines that get nothing are listed.
     """
-    short = unambiguous(ds["order_lines"]).where(is_short() & F.col("productId").isNotNull())
-    claims = short.join(_due_orders(ds["sales_orders"]), "orderId").select("orderLineId", "orderId", "productId", "dueAt", shortage().alias("wanted"))
+    lines = lines_by_order(ds)
+    short = unambiguous(lines).where(is_short() & F.col("productId").isNotNull())
+    claims = short.select("orderLineId", "orderId", "productId", "dueAt", shortage().alias("wanted"))
     order = [F.col("dueAt").asc_nulls_last(), F.col("orderId"), F.col("orderLineId")]
-    served = share_out(claims, free_stock(ds), order, "grantedQty")
+    served = share_out(claims, free_stock(lines.where("isOpen"), ds["inventory"]), order, "grantedQty")
     return served.select(
         "orderLineId", "orderId", "productId", F.col("wanted").alias("shortageQty"), "grantedQty", (F.col("wanted") - F.col("grantedQty")).alias("remainingQty")
     )
@@ -104,9 +99,9 @@ def complete_orders_from_stock(ds: Dataset) -> DataFrame:
     completed. An order that stock can't complete takes nothing. Equal lines
     count once; an order with a short line without a product isn't completed.
     """
-    short = ds["order_lines"].distinct().where(is_short()).join(_due_orders(ds["sales_orders"]), "orderId")
-    wanted = short.groupBy("orderId", "dueAt", "productId").agg(F.sum(shortage()).alias("wanted"))
-    claims = stage(wanted.join(free_stock(ds), "productId", "left"), "claims")
+    lines = lines_by_order(ds).where("isOpen")
+    wanted = lines.where(is_short()).groupBy("orderId", "dueAt", "productId").agg(F.sum(shortage()).alias("wanted"))
+    claims = stage(wanted.join(free_stock(lines, ds["inventory"]), "productId", "left"), "claims")
     completed = served_whole(claims, [F.col("dueAt").asc_nulls_last(), F.col("orderId")]).withColumn("completed", F.lit(True))
     orders = claims.groupBy("orderId", "dueAt").agg(F.sum("wanted").alias("shortageQty"))
     return orders.join(completed, "orderId", "left").select("orderId", "dueAt", "shortageQty", F.coalesce("completed", F.lit(False)).alias("completed"))
@@ -120,9 +115,9 @@ def release_overbooked_stock(ds: Dataset) -> DataFrame:
     product, without a key, or whose key differing lines share take no part.
     """
     units = lambda c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))
-    lines = unambiguous(ds["order_lines"]).where(F.col("productId").isNotNull())
+    lines = unambiguous(lines_by_order(ds)).where(F.col("productId").isNotNull())
     holding = lines.withColumn("wanted", units("allocatedQty")).where("wanted > 0")
-    booked = stage(holding.join(_due_orders(ds["sales_orders"]), "orderId").select("orderLineId", "orderId", "productId", "dueAt", "wanted"), "booked")
+    booked = stage(holding.select("orderLineId", "orderId", "productId", "dueAt", "wanted"), "booked")
     stock = current_stock(ds["inventory"]).groupBy("productId").agg(F.sum(units("onHandQty")).alias("stock"))
     surplus = (F.col("booked") - F.coalesce("stock", F.lit(0))).alias("units")
     over = booked.groupBy("productId").agg(F.sum("wanted").alias("booked")).join(stock, "productId", "left").select("productId", surplus).where("units > 0")
@@ -132,8 +127,14 @@ def release_overbooked_stock(ds: Dataset) -> DataFrame:
     return released.select("orderLineId", "orderId", "productId", "releasedQty", (F.col("wanted") - F.col("releasedQty")).alias("allocatedQty"))
 
 
-def with_changed_allocation(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """``lines`` with ``units`` of ``changes`` (one row per ``orderLineId``) added and all shortages derived anew."""
-    changed = lines.join(changes.select("orderLineId", "units"), "orderLineId", "left")
+def with_changed_allocation(lines: DataFrame, changes: DataFrame, among: Column | None = None) -> DataFrame:
+    """``lines`` with ``units`` of ``changes`` (one row per ``orderLineId``) added and all shortages derived anew.
+
+    ``among`` states which lines can have changes at all, so that only these are
+    matched with them; the others stay where they are.
+    """
+    able = F.lit(True) if among is None else F.coalesce(among, F.lit(False))
+    changed = lines.where(able).join(changes.select("orderLineId", "units"), "orderLineId", "left")
     added = F.when(F.col("units").isNull(), F.col("allocatedQty")).otherwise(F.coalesce("allocatedQty", F.lit(0)) + F.col("units"))
-    return changed.withColumn("allocatedQty", added.cast("bigint")).withColumn("shortageQty", floored_shortage()).select(*ORDER_LINES.column_names)
+    rows = changed.withColumn("allocatedQty", added.cast("bigint")).drop("units").unionByName(lines.where(~able))
+    return rows.withColumn("shortageQty", floored_shortage()).select(*ORDER_LINES.column_names)

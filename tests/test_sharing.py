@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockline.operators import sharing
+from stockline.operators import sharing, stock
 from stockline.operators.cleaning import kept, quarantined, split_dataset
 from stockline.operators.checks import validate_dataset
 from stockline.operators.joins import running_total
@@ -111,6 +111,34 @@ def test_changed_allocations_give_new_shortages(table):
     assert got == {"A": (4, 1), "B": (9, 0), "C": (None, None)}
 
 
+def test_only_lines_that_can_change_are_matched_with_changes(table):
+    lines = table("order_lines", ("A", "O", "P", 5, 1, 4), ("A", "O", "P", 5, 1, 4), ("B", "O", "P", 5, 9, 7), ("C", "O", "P", None, 2, 1))
+    changes = lines.sparkSession.createDataFrame([("A", 3), ("B", 1)], "orderLineId string, units long")
+    got = sharing.with_changed_allocation(lines, changes, F.col("requestedQty") > F.col("allocatedQty"))
+    assert sorted((r[0], r.allocatedQty, r.shortageQty) for r in got.collect()) == [("A", 4, 1), ("A", 4, 1), ("B", 9, 0), ("C", 2, None)]
+
+
+def test_whole_lines_are_moved_once(spark, busy, monkeypatch):
+    monkeypatch.setattr(stock, "stage", lambda df, prefix: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stock.lines_by_order(busy[0])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One shuffle of the lines and one of the orders; equal lines then lie together.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_lines_with_a_shared_key_get_nothing(table):
+    """A key may be shared with a line of a closed order; equal lines count once."""
+    at = instant("2026-09-12T00:00:00Z")
+    lines = table("order_lines", *[("A", "O1", "P", 5, 1, 4)] * 2, ("B", "O1", "P", 5, 1, 4), ("B", "O2", "P", 5, 1, 4), ("", "O1", "P", 5, 1, 4), (None, "O1", "P", 5, 1, 4))
+    orders = table("sales_orders", ("O1", "Open", at), ("O1", "Closed", at), ("O2", "Closed", at))
+    ds = {"order_lines": lines, "sales_orders": orders, "inventory": table("inventory", ("I", "P", "W1", 6, at))}
+    assert [tuple(r) for r in sharing.allocate_free_stock(ds).collect()] == [("A", "O1", "P", 4, 2, 2)]
+
+
 def test_rows_are_set_aside_with_the_reason(spark, table):
     at = instant("2026-09-15T00:00:00Z")
     ds = {
