@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockline.operators import sharing, stock
+from stockline.operators import cleaning, sharing, stock
 from stockline.operators.cleaning import kept, quarantined, split_dataset
 from stockline.operators.checks import validate_dataset
+from stockline.operators.generate import Sizes, generate
 from stockline.operators.joins import running_total
+from stockline.session import stage
 from stockline.spec import TABLES
 
 from tests.fixtures import UTC, demo, instant
@@ -181,3 +183,24 @@ def test_rows_are_set_aside_with_the_reason(spark, table):
 def test_a_clean_dataset_is_kept_whole(spark):
     rows = split_dataset(demo(spark))
     assert {name: kept(df).count() for name, df in rows.items()} == {"suppliers": 3, "products": 12, "inventory": 12, "sales_orders": 8, "order_lines": 16}
+
+
+def test_lines_stay_in_place_when_few_keys_are_at_fault(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, prefix):
+        if prefix == "order_lines":
+            plans.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return stage(df, prefix)
+
+    monkeypatch.setattr(cleaning, "stage", recorded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for the products or orders, but enough for the keys at fault.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        rows = split_dataset(generate(spark, "initial", Sizes(suppliers=5, products=5000, orders=5000)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert kept(rows["order_lines"]).count() == 10000
+    # Lines and orders meet once; after that no line moves.
+    assert plans == [2, 0]
